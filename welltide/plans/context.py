@@ -20,9 +20,9 @@ from welltide.sources.feeds import Feeds
 class WellData:
     def __init__(self, spark: SparkSession, base_dir: str, batch_id: str = "manual",
                  as_of: str = "2024-12-15", horizon_start: str = "2023-01-01",
-                 horizon_end: str = "2024-12-31"):
+                 horizon_end: str = "2024-12-31", allow_missing: bool = False):
         self.spark = spark
-        self.feeds = Feeds(spark, base_dir)
+        self.feeds = Feeds(spark, base_dir, allow_missing=allow_missing)
         self.batch_id = batch_id
         self.as_of = as_of
         self.horizon = (horizon_start, horizon_end)

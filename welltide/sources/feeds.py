@@ -7,10 +7,13 @@ which applies the same header cleanup so both paths give the same columns.
 
 from __future__ import annotations
 
+import logging
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 # The seven operational feeds the daily jobs receive.
 FEEDS = [
     "well_master", "daily_production", "chem_rate_changes", "chem_invoice_lines",
@@ -38,6 +41,41 @@ REQUIRED_COLUMNS = {
 }
 
 
+# Raw schemas of the feeds and rule tables. Used to read streams and CSV
+# deliveries with a fixed schema, and to stand in (empty) for a missing feed.
+RAW_SCHEMAS = {
+    "well_master": "well_id string, well_name string, asset string, route string, lift_type string, "
+                   "spud_date date",
+    "daily_production": "well_id string, well_name string, asset string, route string, date date, "
+                        "bopd double, mcfd double, bwpd double, gfflap double, source_file string, "
+                        "load_seq bigint",
+    "chem_rate_changes": "date date, asset string, route string, well_id string, well_name string, "
+                         "chem_name string, chem_type string, target_gpd double, load_seq bigint",
+    "chem_invoice_lines": "date date, asset string, route string, well_id string, well_name string, "
+                          "vendor string, line_category string, qty double, unit_cost double, "
+                          "actual_cost double, chem_name string, chem_type string, equipment string, "
+                          "truck_treat string, uom string, load_seq bigint",
+    "failure_events": "well_id string, asset string, route string, well_name string, install_date date, "
+                      "fail_date date, equipment_type string, failure_type string, failure_cause string, "
+                      "failure_location string, vendor string, depth double, failure_cost double, "
+                      "comment string",
+    "workover_jobs": "well_id string, event_date string, work_type string, repair_detail string, "
+                     "parts_replaced string, vendor string, cost double, comment string, load_seq bigint",
+    "scada_readings": "well_id string, timestamp string, tag_name string, tag_value string, "
+                      "ingest_ts timestamp_ntz, load_seq bigint",
+    "chem_programs": "well_id string, chemical_key string, program_start_date date, program_end_date date, "
+                     "required_flag string, default_target_basis string, target_source_preference string, "
+                     "actual_source_preference string, notes string",
+    "chem_name_map": "chem_name string, chemical_key string, normalized_chemical_name string, "
+                     "chem_type string, dose_basis string, default_basis string",
+    "chem_tolerance": "chem_type string, low_variance_pct double, medium_variance_pct double, "
+                      "high_variance_pct double, tolerance_pct double",
+    "month_locks": "month_key string, lock_flag string, lock_reason string",
+    "tag_catalog": "tag_name string, lift_type string, metric_name string, low_threshold double, "
+                   "high_threshold double",
+}
+
+
 def clean_header(name: str) -> str:
     """Trim, lower case, blanks to '_', drop characters outside a-z, 0-9 and '_'."""
     name = name.strip().lower().replace(" ", "_")
@@ -73,9 +111,11 @@ class Feeds:
     whether a table is present.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, allow_missing: bool = False):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
+        self.allow_missing = allow_missing
+        self.missing: list[str] = []
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -90,8 +130,15 @@ class Feeds:
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             if not self.has(name):
-                raise FileNotFoundError(self.path(name))
-            self._cache[name] = _clean_columns(self.spark.read.parquet(self.path(name)))
+                if not (self.allow_missing and name in RAW_SCHEMAS):
+                    raise FileNotFoundError(self.path(name))
+                # A missing feed reads as empty, so every table that depends
+                # on it is published empty rather than left stale.
+                log.warning("feed %s is missing; dependent tables will be empty", name)
+                self.missing.append(name)
+                self._cache[name] = self.spark.createDataFrame([], RAW_SCHEMAS[name])
+            else:
+                self._cache[name] = _clean_columns(self.spark.read.parquet(self.path(name)))
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
