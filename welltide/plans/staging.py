@@ -99,7 +99,9 @@ def production_exceptions(daily_production: DataFrame) -> DataFrame:
 def latest_production_feed(daily_production: DataFrame) -> DataFrame:
     """Rows of the newest production file only (greatest file name, binary order)."""
     newest = daily_production.agg(F.max("source_file").alias("source_file"))
-    return daily_production.join(F.broadcast(newest), "source_file", "left_semi")
+    # The one-row side is broadcast; the semi join keeps the feed's columns.
+    kept = daily_production.join(F.broadcast(newest), "source_file", "left_semi")
+    return kept.select(*daily_production.columns)
 
 
 def production_file_inventory(daily_production: DataFrame) -> DataFrame:
