@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from welltide.functions.numeric import snap
+
 
 def ordered(partition: Sequence[str], order: Sequence[str] | str = "date") -> WindowSpec:
     if isinstance(order, str):
@@ -24,11 +26,13 @@ def trailing_rows(spec: WindowSpec, n: int) -> WindowSpec:
 
 
 def rolling_sum(c: Column, spec: WindowSpec, n: int) -> Column:
-    return F.sum(c).over(trailing_rows(spec, n))
+    """Sum over the trailing n rows, rounded as :func:`welltide.functions.snap`."""
+    return snap(F.sum(c).over(trailing_rows(spec, n)))
 
 
 def rolling_mean(c: Column, spec: WindowSpec, n: int) -> Column:
-    return F.avg(c).over(trailing_rows(spec, n))
+    """Mean over the trailing n rows, rounded as :func:`welltide.functions.snap`."""
+    return snap(F.avg(c).over(trailing_rows(spec, n)))
 
 
 def running_streak(flag: Column, spec: WindowSpec) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from welltide.functions import (clean_text, fallback_key, is_truthy, liquid_bbl,
-                                normalize_chem_name, ppm_of_liquid)
+                                normalize_chem_name, ppm_of_liquid, snap)
 from welltide.operators.dedupe import keep_last
 from welltide.operators.exceptions import exception_rows
 from welltide.operators.fallback import unless_any
@@ -314,8 +314,8 @@ def chem_actual_daily(keyed_lines: DataFrame, fact_production: DataFrame) -> Dat
     chem = keyed_lines.filter((F.col("line_category_std") == "CHEMICAL") & F.col("resolved_key").isNotNull())
     chem = chem.dropDuplicates(["load_seq"])
     agg = chem.groupBy("well_id", "date", F.col("resolved_key").alias("chemical_key")).agg(
-        F.sum("qty").alias("actual_gpd"),
-        F.sum("actual_cost").alias("actual_cost"),
+        snap(F.sum("qty")).alias("actual_gpd"),
+        snap(F.sum("actual_cost")).alias("actual_cost"),
         F.count(F.lit(1)).alias("line_count"))
     prod = fact_production.select("well_id", "date", liquid_bbl(F.col("oil_bbl"), F.col("water_bbl")).alias("_liq"))
     j = agg.join(prod, ["well_id", "date"], "left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltide.functions import clean_text
+from welltide.functions import clean_text, round_half_even
 from welltide.operators.dedupe import keep_last
 from welltide.operators.exceptions import union_all
 from welltide.operators.windows import asof_backward
@@ -26,7 +26,7 @@ def proxy_risk_score(fact_production: DataFrame, telemetry_features: DataFrame,
          .join(recency_features.select("well_id", "date", "failures_90"), ["well_id", "date"], "left"))
     raw = (F.lit(PROXY_DETERIORATION_WEIGHT) * F.coalesce("deterioration_score", F.lit(0.0))
            + F.lit(PROXY_FAILURE_WEIGHT) * F.coalesce(F.col("failures_90").cast("double"), F.lit(0.0)))
-    j = j.select("well_id", "date", F.bround(F.least(F.lit(1.0), raw), 3).alias("proxy_risk"))
+    j = j.select("well_id", "date", round_half_even(F.least(F.lit(1.0), raw), 3).alias("proxy_risk"))
     return with_risk_columns(j, "proxy_risk").select(
         "well_id", "date", "proxy_risk", "risk_bucket", "high_risk_flag", "risk_rank")
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from welltide.functions.numeric import round_half_even, snap
+
 NUMERIC_TAGS = ["runtime_hr", "shutdown_count", "restart_count", "fillage_pct", "spm",
                 "polished_rod_load", "amps", "trip_count", "intake_pressure",
                 "discharge_pressure", "frequency_hz", "motor_temp"]
@@ -32,13 +34,13 @@ def deterioration_score(shutdowns: Column, trips: Column, fillage: Column, temp:
         F.greatest(F.lit(FILLAGE_FULL) - fillage, F.lit(0.0)) / FILLAGE_DIVISOR,
         F.greatest(temp - F.lit(MOTOR_TEMP_BASE), F.lit(0.0)) / MOTOR_TEMP_DIVISOR,
     ]
-    return F.bround(sum(F.coalesce(t, F.lit(0.0)) for t in terms), 3)
+    return round_half_even(sum(F.coalesce(t, F.lit(0.0)) for t in terms), 3)
 
 
 def daily_partials(readings: DataFrame) -> list[Column]:
     """Aggregates of one well-day: mean per numeric tag, latest text per text tag."""
     tag = F.col("tag_name")
-    aggs = [F.avg(F.when(tag == t, F.col("value_num"))).alias(t) for t in NUMERIC_TAGS]
+    aggs = [snap(F.avg(F.when(tag == t, F.col("value_num")))).alias(t) for t in NUMERIC_TAGS]
     for t in TEXT_TAGS:
         has = (tag == t) & F.col("value_text").isNotNull()
         aggs.append(F.max_by(F.when(has, F.col("value_text")),
@@ -86,15 +88,15 @@ def esp_daily_summary(mapped: DataFrame) -> DataFrame:
     def of(m):
         return F.when(_metric(m), v)
     return esp.groupBy("well_id", "date").agg(
-        F.sum(of("runtime_hr")).alias("runtime_hr"),
-        F.sum(of("shutdown_count")).alias("shutdown_count"),
-        F.sum(of("restart_count")).alias("restart_count"),
-        F.sum(of("trip_count")).alias("trip_count"),
-        F.avg(of("amps")).alias("amps_mean"),
-        F.stddev_samp(of("amps")).alias("amps_std"),
-        F.avg(of("intake_pressure")).alias("intake_pressure"),
-        F.avg(of("discharge_pressure")).alias("discharge_pressure"),
-        F.avg(of("frequency_hz")).alias("frequency_hz"),
+        snap(F.sum(of("runtime_hr"))).alias("runtime_hr"),
+        snap(F.sum(of("shutdown_count"))).alias("shutdown_count"),
+        snap(F.sum(of("restart_count"))).alias("restart_count"),
+        snap(F.sum(of("trip_count"))).alias("trip_count"),
+        snap(F.avg(of("amps"))).alias("amps_mean"),
+        snap(F.stddev_samp(of("amps"))).alias("amps_std"),
+        snap(F.avg(of("intake_pressure"))).alias("intake_pressure"),
+        snap(F.avg(of("discharge_pressure"))).alias("discharge_pressure"),
+        snap(F.avg(of("frequency_hz"))).alias("frequency_hz"),
         F.max(of("motor_temp")).alias("motor_temp_max"),
         F.count_if(_metric("fault_family") & F.col("value_text").isNotNull()).alias("fault_count"),
         _mode_or_unknown("fault_family").alias("top_fault"),
@@ -112,14 +114,14 @@ def rod_pump_daily_summary(mapped: DataFrame) -> DataFrame:
     def of(m):
         return F.when(_metric(m), v)
     daily = rod.groupBy("well_id", "date").agg(
-        F.sum(of("runtime_hr")).alias("runtime_hr"),
-        F.sum(of("shutdown_count")).alias("shutdown_count"),
-        F.sum(of("restart_count")).alias("restart_count"),
-        F.avg(of("fillage_pct")).alias("fillage_mean"),
+        snap(F.sum(of("runtime_hr"))).alias("runtime_hr"),
+        snap(F.sum(of("shutdown_count"))).alias("shutdown_count"),
+        snap(F.sum(of("restart_count"))).alias("restart_count"),
+        snap(F.avg(of("fillage_pct"))).alias("fillage_mean"),
         F.min(of("fillage_pct")).alias("fillage_min"),
         F.count_if(_metric("fillage_pct") & (v < LOW_FILLAGE_PCT)).alias("low_fillage_readings"),
-        F.avg(of("spm")).alias("spm"),
-        F.avg(of("polished_rod_load")).alias("polished_rod_load"),
+        snap(F.avg(of("spm"))).alias("spm"),
+        snap(F.avg(of("polished_rod_load"))).alias("polished_rod_load"),
         F.count_if(_metric("dyno_condition") & F.col("value_text").isNotNull()).alias("dyno_cards"),
         _mode_or_unknown("dyno_condition").alias("top_dyno"),
     )
