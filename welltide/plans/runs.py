@@ -264,3 +264,38 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
     return spark.createDataFrame(rows, "batch_id string, table_name string, row_count bigint, status string")
 
 
+
+
+# ---------------------------------------------------------------- incremental and streaming facts
+
+def production_fact_incremental_job(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                                    files_per_run: int | None = None, waves: int = 4) -> DataFrame:
+    """Keep the production fact current file by file; return the fact after all files.
+
+    With ``state_dir`` naming an existing state, the run resumes from its last
+    commit. Without ``files_per_run``, the delivered files are applied in
+    ``waves`` runs of equal file counts, in file name order.
+    """
+    from welltide.streaming.production import production_fact_incremental
+    state = state_dir or run_dir(spark, "production_fact_incremental")
+    raw = WellData(spark, base_dir).raw("daily_production")
+    if files_per_run is None:
+        files = raw.select("source_file").distinct().count()
+        files_per_run = max(1, -(-files // max(1, waves)))
+    return production_fact_incremental(spark, raw, state, files_per_run)
+
+
+def scada_daily_stream_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the telemetry feed into the daily fact; return the fact once all is read.
+
+    The feed is read with Structured Streaming (``availableNow``), late
+    readings go to ``out_dir/late`` and the checkpoint to
+    ``out_dir/_checkpoint``, so a rerun on the same ``out_dir`` resumes.
+    """
+    from welltide.sources.feeds import feed_stream
+    from welltide.streaming.scada import scada_daily_from_stream, start_scada_daily_stream
+    out = (out_dir or run_dir(spark, "scada_daily_stream")).rstrip("/")
+    stream = feed_stream(spark, base_dir, "scada_readings", max_files_per_trigger)
+    start_scada_daily_stream(stream, out, f"{out}/_checkpoint").awaitTermination()
+    return scada_daily_from_stream(spark, out)

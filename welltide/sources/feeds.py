@@ -145,3 +145,22 @@ class Feeds:
         if name in FEEDS or name in RULE_TABLES:
             return self.table(name)
         raise AttributeError(name)
+
+
+def feed_stream(spark: SparkSession, base_dir: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A feed read as a stream of its files, with the feed's raw schema.
+
+    A feed stored as one Parquet file is matched by a one-file pattern, since
+    the file stream source watches folders and patterns.
+    """
+    feeds = Feeds(spark, base_dir)
+    path = feeds.path(name)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    source = path if fs.getFileStatus(jpath).isDirectory() else f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(feeds.table(name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
