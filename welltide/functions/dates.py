@@ -20,10 +20,13 @@ def parse_reading_ts(c) -> Column:
     """Parse 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SS' into a zone-less timestamp."""
     s = clean_text(c)
     ok = s.rlike(r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$")
-    parts = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
-    ts = F.try_make_timestamp_ntz(
-        parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
-        parts[3].cast("int"), parts[4].cast("int"), parts[5].cast("int"))
+
+    # The pattern fixes every field's position, so plain substrings split it.
+    def field(pos: int, length: int) -> Column:
+        return F.substring(s, pos, length).cast("int")
+
+    ts = F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2),
+                                  field(12, 2), field(15, 2), field(18, 2))
     return F.when(ok, ts)
 
 

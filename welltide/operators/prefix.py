@@ -25,11 +25,10 @@ def running_totals(df: DataFrame, order: Sequence[Column], sums: dict[str, Colum
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.select("*", *[c.alias(f"_v_{k}") for k, c in sums.items()])
     parted = vals.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    # Both branches below must see the same partition ids. Materialize the
-    # range-partitioned rows once in the shared checkpoint folder, which also
-    # makes the ids survive a lost executor.
-    if spark.sparkContext.getCheckpointDir():
-        parted = parted.checkpoint(eager=True)
+    # Both branches below read the same range exchange: Spark plans it once
+    # and reuses it, so they see the same partition ids. The range bounds are
+    # fixed when the exchange is planned, so recomputing lost shuffle blocks
+    # after an executor loss assigns every row to the same partition again.
     totals = parted.groupBy("_pid").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
     # One row per partition: a global window here is bounded by the partition count.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -189,8 +189,12 @@ class WellData:
     @cached_property
     def ml_features(self) -> DataFrame:
         return features.ml_feature_well_daily(
-            self.fact_production, self.trend_features, self.sparse_features, self.chem_features,
-            self.telemetry_features, self.recency_features, self.workover_features, self.dim_well)
+            self.fact_production, self.recon_coded, self.scada_daily, self.fact_failures,
+            self.fact_workovers, self.dim_well)
+
+    @cached_property
+    def risk_inputs(self) -> DataFrame:
+        return features.risk_inputs(self.fact_production, self.scada_daily, self.fact_failures)
 
     @cached_property
     def labels(self) -> DataFrame:

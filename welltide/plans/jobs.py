@@ -311,12 +311,12 @@ def ml_readiness_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def proxy_risk_score_job(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WellData(spark, base_dir)
-    return reports.proxy_risk_score(w.fact_production, w.telemetry_features, w.recency_features)
+    return reports.proxy_risk_score(w.risk_inputs)
 
 
 def _proxy_test_rows(w: WellData) -> DataFrame:
     split = model.time_split_train_test(w.labels)
-    proxy = reports.proxy_risk_score(w.fact_production, w.telemetry_features, w.recency_features)
+    proxy = reports.proxy_risk_score(w.risk_inputs)
     return (split.filter(F.col("split") == "test")
             .join(w.labels, ["well_id", "date"]).join(proxy, ["well_id", "date"]))
 
@@ -328,17 +328,13 @@ def evaluate_failure_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_risk_wells_job(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WellData(spark, base_dir)
-    proxy = reports.proxy_risk_score(w.fact_production, w.telemetry_features, w.recency_features)
-    feats = (w.fact_production.select("well_id", "date")
-             .join(w.telemetry_features, ["well_id", "date"], "left")
-             .join(w.chem_features, ["well_id", "date"], "left")
-             .join(w.recency_features, ["well_id", "date"], "left"))
-    return reports.top_risk_wells(feats, proxy)
+    proxy = reports.proxy_risk_score(w.risk_inputs)
+    return reports.top_risk_wells(w.ml_features, proxy)
 
 
 def prediction_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WellData(spark, base_dir)
-    proxy = reports.proxy_risk_score(w.fact_production, w.telemetry_features, w.recency_features)
+    proxy = reports.proxy_risk_score(w.risk_inputs)
     metrics = model.evaluate_scores(_proxy_test_rows(w), "failure_within_30d", "proxy_risk")
     return reports.prediction_summary(proxy, "proxy_risk", metrics)
 

@@ -18,12 +18,13 @@ PROXY_FAILURE_WEIGHT = 0.2
 TOP_RISK_WELLS = 25
 
 
-def proxy_risk_score(fact_production: DataFrame, telemetry_features: DataFrame,
-                     recency_features: DataFrame) -> DataFrame:
-    """Deterministic stand-in risk: min(1, 0.1 x deterioration + 0.2 x failures_90)."""
-    j = (fact_production.select("well_id", "date")
-         .join(telemetry_features.select("well_id", "date", "deterioration_score"), ["well_id", "date"], "left")
-         .join(recency_features.select("well_id", "date", "failures_90"), ["well_id", "date"], "left"))
+def proxy_risk_score(risk_inputs: DataFrame) -> DataFrame:
+    """Deterministic stand-in risk: min(1, 0.1 x deterioration + 0.2 x failures_90).
+
+    ``risk_inputs`` holds one row per spine well-day with ``deterioration_score``
+    and ``failures_90`` (see :func:`welltide.plans.features.risk_inputs`).
+    """
+    j = risk_inputs
     raw = (F.lit(PROXY_DETERIORATION_WEIGHT) * F.coalesce("deterioration_score", F.lit(0.0))
            + F.lit(PROXY_FAILURE_WEIGHT) * F.coalesce(F.col("failures_90").cast("double"), F.lit(0.0)))
     j = j.select("well_id", "date", round_half_even(F.least(F.lit(1.0), raw), 3).alias("proxy_risk"))

@@ -216,6 +216,8 @@ def workover_exceptions(staged_workovers: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- telemetry
 
+RAW_SCADA_COLUMNS = ["well_id", "timestamp", "tag_name", "tag_value", "ingest_ts", "load_seq"]
+
 # A plain decimal number: optional sign, digits with an optional point, optional exponent.
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -247,8 +249,11 @@ def stage_scada(scada_readings: DataFrame) -> DataFrame:
     missing = [c for c in ("well_id", "timestamp", "tag_name", "tag_value") if c not in scada_readings.columns]
     if missing:
         raise ValueError(f"scada_readings lacks required columns: {missing}")
-    parsed = parse_readings(scada_readings).filter(F.col("ts").isNotNull())
-    return parsed.dropDuplicates(["load_seq"])
+    # Rows equal in load_seq are exact copies, so removing whole-row repeats
+    # before parsing keeps one per load_seq; as a hash aggregate on the raw
+    # columns it is combined map-side and parses each reading once.
+    unique = scada_readings.select(*RAW_SCADA_COLUMNS).distinct()
+    return parse_readings(unique).filter(F.col("ts").isNotNull())
 
 
 def scada_dropped_rows(scada_readings: DataFrame) -> DataFrame:
