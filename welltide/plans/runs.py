@@ -65,6 +65,9 @@ def training_rows(w: WellData, test_fraction: float = 0.2) -> DataFrame:
 
 
 def _fit(spark: SparkSession, w: WellData, model_path: str):
+    # Write the feature table once; training and scoring both read that copy
+    # instead of recomputing every feature from the raw feeds.
+    w.__dict__["ml_features"] = materialize(spark, w.ml_features, "model_features")
     rows = materialize(spark, training_rows(w), "training_set")
     fitted = model.train_failure_model(rows.filter(F.col("split") == "train"), model_path)
     return rows, fitted
@@ -108,7 +111,7 @@ def train_and_score_run_job(spark: SparkSession, base_dir: str, out_dir: str | N
     model.coefficients_frame(spark, fitted).write.mode("overwrite").parquet(f"{out}/coefficients")
     model.feature_importance(model.coefficients_frame(spark, fitted)).write.mode("overwrite").parquet(
         f"{out}/feature_importance")
-    features = materialize(spark, w.ml_features, "model_features")
+    features = w.ml_features
     scored = model.score_failure_risk(features, f"{out}/model", w.well_attributes)
     scored.write.mode("overwrite").parquet(f"{out}/scored")
     scored = spark.read.parquet(f"{out}/scored")
