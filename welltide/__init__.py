@@ -7,7 +7,7 @@ deterioration, builds well-day features and labels, trains a 30-day failure
 model with MLlib and publishes ranked reports.
 
 Layout:
-    sources    reading feeds, header cleanup, required-column contracts
+    sources    reading feeds, header cleanup, required columns, feeds as streams
     functions  column expressions shared by the jobs (text, numbers, dates)
     operators  reusable DataFrame operators (keep-last, as-of, streaks, ...)
     plans      the warehouse jobs, one module per subject area

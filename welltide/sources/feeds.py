@@ -1,4 +1,4 @@
-"""Feed locations, header cleanup and the required-column contracts.
+"""Feed locations, header cleanup and the required columns of each feed.
 
 A feed folder holds one table per feed, as Parquet (``name.parquet``, a file or
 a folder of part files). CSV deliveries are read with :func:`read_csv_feed`,
