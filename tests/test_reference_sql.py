@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.frames import differences, duckdb_over
-from welltide.plans import jobs
+from welltide.plans import jobs, runs
 from welltide.plans.reference_sql import REFERENCE_SQL
 
 
@@ -20,7 +20,7 @@ def folder(request, data_root):
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_query_matches_reference_sql(spark, folder, name):
-    job = getattr(jobs, f"{name}_job")
+    job = getattr(jobs, f"{name}_job", None) or getattr(runs, f"{name}_job")
     got = job(spark, folder).toPandas()
     want = duckdb_over(folder).execute(REFERENCE_SQL[name]).df()
     report = differences(got, want)

@@ -978,6 +978,43 @@ FROM (SELECT DISTINCT * FROM prod_rows WHERE date IS NOT NULL)
 GROUP BY well_id, date HAVING count(*) > 1
 """
 
+# ---------------------------------------------------------------- run-level, incremental and streaming
+
+EXCEPTION_SUMMARY_SQL = _with(STAGED_WORKOVERS) + f"""
+SELECT exception_type, severity, count(*) AS exception_count FROM (
+  SELECT exception_code AS exception_type, severity FROM ({NULL_REQUIRED_FIELD_EXCEPTIONS_SQL})
+  UNION ALL SELECT exception_code, severity FROM ({NEGATIVE_VALUE_EXCEPTIONS_SQL})
+  UNION ALL SELECT exception_code, severity FROM ({DUPLICATE_KEY_EXCEPTIONS_SQL})
+  UNION ALL SELECT 'INVALID_DATE', 'WARNING' FROM staged_workovers WHERE date_status = 'INVALID_DATE')
+GROUP BY exception_type, severity
+"""
+
+TABLE_AUDIT_SQL = _with(PROD_ROWS, STAGED_SCADA, _scada_daily("staged_scada")) + """
+SELECT 'manual' AS batch_id, table_name, row_count FROM (
+  SELECT 'well_master' AS table_name, count(*) AS row_count FROM well_master
+  UNION ALL SELECT 'daily_production', count(*) FROM daily_production
+  UNION ALL SELECT 'chem_rate_changes', count(*) FROM chem_rate_changes
+  UNION ALL SELECT 'chem_invoice_lines', count(*) FROM chem_invoice_lines
+  UNION ALL SELECT 'failure_events', count(*) FROM failure_events
+  UNION ALL SELECT 'workover_jobs', count(*) FROM workover_jobs
+  UNION ALL SELECT 'scada_readings', count(*) FROM scada_readings
+  UNION ALL SELECT 'chem_programs', count(*) FROM chem_programs
+  UNION ALL SELECT 'stage_production', count(*) FROM (SELECT DISTINCT well_id, date FROM prod_rows WHERE date IS NOT NULL)
+  UNION ALL SELECT 'stage_scada', count(*) FROM staged_scada
+  UNION ALL SELECT 'fact_production_daily', count(*) FROM (SELECT DISTINCT well_id, date FROM prod_rows
+                                                           WHERE date IS NOT NULL)
+  UNION ALL SELECT 'scada_daily', count(*) FROM scada_daily)
+"""
+
+# The incremental fact, once every file is applied, is the batch fact.
+PRODUCTION_FACT_INCREMENTAL_SQL = FACT_PRODUCTION_DAILY_SQL
+
+# The streamed telemetry fact is the batch fact over readings that arrived
+# within 48 hours of their own time.
+SCADA_DAILY_STREAM_SQL = _with(STAGED_SCADA, """on_time AS (
+  SELECT * FROM staged_scada WHERE NOT (ingest_ts > ts + INTERVAL 48 HOUR))""",
+                               _scada_daily("on_time")) + "SELECT * FROM scada_daily"
+
 REFERENCE_SQL = {
     "stage_well_master": STAGE_WELL_MASTER_SQL,
     "stage_production": STAGE_PRODUCTION_SQL,
@@ -1044,4 +1081,8 @@ REFERENCE_SQL = {
     "negative_value_exceptions": NEGATIVE_VALUE_EXCEPTIONS_SQL,
     "duplicate_key_exceptions": DUPLICATE_KEY_EXCEPTIONS_SQL,
     "unique_key_guard": UNIQUE_KEY_GUARD_SQL,
+    "exception_summary": EXCEPTION_SUMMARY_SQL,
+    "table_audit": TABLE_AUDIT_SQL,
+    "production_fact_incremental": PRODUCTION_FACT_INCREMENTAL_SQL,
+    "scada_daily_stream": SCADA_DAILY_STREAM_SQL,
 }
