@@ -152,3 +152,22 @@ def test_single_class_training_set_fails_clearly(spark):
     rows = spark.createDataFrame([(False,), (False,)], "failure_within_30d boolean")
     with pytest.raises(ValueError, match="single class"):
         model.with_class_weights(rows.select(F.col("failure_within_30d")))
+
+
+def test_programs_stand_in_only_when_no_target_exists(spark):
+    program = ("0001", "SI_1", D(2024, 12, 30), D(2099, 12, 31), "Y", None, None, None, "made up")
+    reversed_range = ("0002", "SI_1", D(2024, 5, 2), D(2024, 5, 1), "yes", None, None, None, None)
+    folder = write_feeds(spark, chem_programs=[program, reversed_range], chem_name_map=MAP,
+                         daily_production=[prod("0001", D(2024, 12, 30), 1.0, 0.0, 1.0, 1)])
+    rows = jobs.expected_chem_daily_v1_job(spark, folder).collect()
+    assert sorted(r.date for r in rows) == [D(2024, 12, 30), D(2024, 12, 31)]
+    assert {(r.expected_source, r.confidence) for r in rows} == {("PROGRAM", "MEDIUM")}
+    v2 = {r.date: r for r in jobs.expected_chem_daily_job(spark, folder).collect()}
+    assert v2[D(2024, 12, 30)].missing_target_flag and not v2[D(2024, 12, 30)].missing_production_flag
+    assert v2[D(2024, 12, 31)].missing_production_flag
+    with_target = write_feeds(
+        spark, chem_programs=[program], chem_name_map=MAP,
+        daily_production=[prod("0001", D(2024, 12, 30), 1.0, 0.0, 1.0, 1)],
+        chem_rate_changes=[(D(2024, 12, 30), "A", "R", "0009", "W", "Scale X", "SI", 1.0, 1)])
+    sources = {r.expected_source for r in jobs.expected_chem_daily_v1_job(spark, with_target).collect()}
+    assert sources == {"TARGET"}

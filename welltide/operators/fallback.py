@@ -10,22 +10,18 @@ def unless_any(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """``primary`` if it has any row, otherwise ``fallback`` (same columns).
 
     The choice is made for the whole table, not per key: fallback rows are
-    kept only by an anti join against a one-row probe of ``primary``. The
-    probe is bounded to one row, so broadcasting it is always safe.
+    kept only when a scalar subquery probing ``primary`` for one row finds
+    none. Spark runs the probe once and stops at the first row.
     """
-    probe = primary.select(F.lit(1).alias("_probe")).limit(1)
-    kept = (fallback.withColumn("_probe", F.lit(1))
-            .join(F.broadcast(probe), "_probe", "left_anti")
-            .drop("_probe"))
-    return primary.unionByName(kept)
+    probe = primary.select(F.lit(1).alias("_probe")).limit(1).scalar()
+    return primary.unionByName(fallback.filter(probe.isNull()))
 
 
 def with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row table (a global total) to every row.
 
-    The one-row side is an aggregate without grouping, so broadcasting it is
-    always within bounds; the join is an equi-join on a constant key.
+    Each column becomes an uncorrelated scalar subquery, which Spark
+    evaluates once (subqueries over the same table are merged) and inlines
+    as a constant: no join and no shuffle of ``df``.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])

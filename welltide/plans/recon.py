@@ -30,16 +30,16 @@ def tolerance_for(df: DataFrame, chem_tolerance: DataFrame, type_col: str = "che
                   case_insensitive: bool = True) -> DataFrame:
     """Attach the tolerance of the row's chemical type, else of the 'default' row.
 
-    The tolerance table is a small rule table; both lookups are broadcast.
+    The tolerance table is a small rule table: the type lookup is a broadcast
+    join and the default is one uncorrelated scalar subquery.
     """
     def norm(c: Column) -> Column:
         c = clean_text(c)
         return F.lower(c) if case_insensitive else c
     t = chem_tolerance.select(norm(F.col("chem_type")).alias("_tk"), F.col(value_col).alias("_tv"))
-    d = t.filter(F.col("_tk") == "default").select(F.col("_tv").alias("_td")).limit(1)
+    default = t.filter(F.col("_tk") == "default").agg(F.min("_tv")).scalar()
     j = df.join(F.broadcast(t), norm(F.col(type_col)) == F.col("_tk"), "left")
-    j = j.join(F.broadcast(d.withColumn("_one", F.lit(1))), F.lit(1) == F.col("_one"), "left")
-    return j.withColumn(out, F.coalesce("_tv", "_td")).drop("_tk", "_tv", "_td", "_one")
+    return j.withColumn(out, F.coalesce(F.col("_tv"), default)).drop("_tk", "_tv")
 
 
 def _gap_conditions() -> dict[str, Column]:
