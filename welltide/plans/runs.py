@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.plans import dimensions as dims
@@ -201,6 +201,9 @@ def published_tables(w: WellData):
         ("month_close_status", lambda: facts.month_close_status(
             w.fact_production, w.stage_failures, w.stage_scada, w.stage_chemical_cost,
             w.raw("month_locks"), w.as_of), None),
+        # Work table: the reconciliation behind the features and the bad-actor
+        # ranking, written once so neither rebuilds it from the raw feeds.
+        (WORK_RECON, lambda: w.recon_coded, None),
         ("ml_feature_well_daily", lambda: w.ml_features, None),
         ("failure_labels", lambda: w.labels, None),
         ("chemistry_report_v1", lambda: recon.chemistry_report_v1(w.recon_v1, w.well_attributes,
@@ -213,16 +216,18 @@ def published_tables(w: WellData):
     ]
 
 
+WORK_RECON = "_work/chem_recon_coded"
+
 # Tables re-read after publishing, so later tables build on the written copy
 # instead of re-deriving it from the raw feeds.
-_REUSED = {"stage_scada": "stage_scada", "dim_well": "dim_well", "dim_chemical": "dim_chemical",
+_REUSED = {WORK_RECON: "recon_coded", "stage_scada": "stage_scada", "dim_well": "dim_well", "dim_chemical": "dim_chemical",
            "fact_failure_event": "fact_failures", "fact_workover_event": "fact_workovers",
            "chem_target_daily_v1": "targets_v1", "expected_chem_daily_v1": "expected_v1",
            "chem_actual_daily_v1": "actual_v1", "chem_recon_daily_v1": "recon_v1"}
 _REUSED_MONTHLY = {"fact_production_daily": "fact_production", "scada_daily": "scada_daily"}
 
 # Published but not listed in the run's returned row counts.
-_NOT_REPORTED = {"chem_recon_daily_v1", "chemistry_report_v1"}
+_NOT_REPORTED = {"chem_recon_daily_v1", "chemistry_report_v1", WORK_RECON}
 
 
 def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "manual",
@@ -242,7 +247,9 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
         write_batch(exception_log_rows(spark, w, batch_id), f"{out}/exception_log")
         for name, build, part in published_tables(w):
             path = f"{out}/{name}"
-            writer = build().write.mode("overwrite")
+            # The row count is observed while the table is written: no second pass.
+            rows = Observation(name)
+            writer = build().observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
             if part:
                 writer = writer.partitionBy(part)
             writer.parquet(path)
@@ -251,7 +258,7 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
                 w.__dict__[_REUSED[name]] = written
             elif name in _REUSED_MONTHLY:
                 w.__dict__[_REUSED_MONTHLY[name]] = written.drop("month_key")
-            history.append((name, written.count(), "SUCCESS"))
+            history.append((name, int(rows.get["n"]), "SUCCESS"))
     except Exception:
         log.exception("warehouse build failed for batch %s", batch_id)
         history.append(("warehouse_build", 0, "FAILED"))
