@@ -249,16 +249,22 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
             path = f"{out}/{name}"
             # The row count is observed while the table is written: no second pass.
             rows = Observation(name)
-            writer = build().observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+            table = build()
+            writer = table.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
             if part:
                 writer = writer.partitionBy(part)
             writer.parquet(path)
-            written = spark.read.parquet(path)
+            count = int(rows.get["n"])
+            if part and count == 0:
+                # An empty partitioned table leaves no file that carries its
+                # schema; written whole, it keeps one empty file with it.
+                table.write.mode("overwrite").parquet(path)
+            written = spark.read.schema(table.schema).parquet(path)
             if name in _REUSED:
                 w.__dict__[_REUSED[name]] = written
             elif name in _REUSED_MONTHLY:
                 w.__dict__[_REUSED_MONTHLY[name]] = written.drop("month_key")
-            history.append((name, int(rows.get["n"]), "SUCCESS"))
+            history.append((name, count, "SUCCESS"))
     except Exception:
         log.exception("warehouse build failed for batch %s", batch_id)
         history.append(("warehouse_build", 0, "FAILED"))
