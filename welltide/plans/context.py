@@ -60,6 +60,15 @@ class WellData:
     def stage_scada(self) -> DataFrame:
         return staging.stage_scada(self.raw("scada_readings"))
 
+    @cached_property
+    def readings(self) -> DataFrame:
+        """Staged readings without the arrival time, for the daily facts."""
+        return staging.stage_scada(self.raw("scada_readings"), with_arrival=False)
+
+    @cached_property
+    def scada_well_days(self) -> DataFrame:
+        return staging.scada_well_days(self.raw("scada_readings"))
+
     # -- dimensions and facts
     @cached_property
     def dim_well(self) -> DataFrame:
@@ -155,11 +164,11 @@ class WellData:
     # -- telemetry
     @cached_property
     def scada_daily(self) -> DataFrame:
-        return telemetry.scada_daily(self.stage_scada)
+        return telemetry.scada_daily(self.readings)
 
     @cached_property
     def tag_mapping(self) -> DataFrame:
-        return telemetry.scada_tag_mapping(self.stage_scada, self.lift_types, self.raw("tag_catalog"))
+        return telemetry.scada_tag_mapping(self.readings, self.lift_types, self.raw("tag_catalog"))
 
     # -- features and labels
     @cached_property

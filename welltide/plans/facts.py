@@ -95,7 +95,11 @@ def fact_workover_event(workover_jobs: DataFrame) -> DataFrame:
 def month_close_status(fact_production: DataFrame, staged_failures: DataFrame,
                        staged_scada: DataFrame, staged_cost: DataFrame, month_locks: DataFrame,
                        as_of: str = "2024-12-15") -> DataFrame:
-    """Per month: coverage, spend coverage and OPEN / PRELIMINARY / FINAL status."""
+    """Per month: coverage, spend coverage and OPEN / PRELIMINARY / FINAL status.
+
+    ``staged_scada`` needs only ``well_id`` and ``date``: each distinct
+    telemetry well-day counts as one operational record.
+    """
     ops = (fact_production.select("date", F.lit(0).alias("fin"))
            .unionByName(staged_failures.filter(F.col("fail_date").isNotNull())
                         .select(F.col("fail_date").alias("date"), F.lit(0).alias("fin")))

@@ -131,7 +131,7 @@ def fact_workover_event_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def month_close_status_job(spark: SparkSession, base_dir: str, as_of: str = "2024-12-15") -> DataFrame:
     w = WellData(spark, base_dir, as_of=as_of)
-    return facts.month_close_status(w.fact_production, w.stage_failures, w.stage_scada,
+    return facts.month_close_status(w.fact_production, w.stage_failures, w.scada_well_days,
                                     w.stage_chemical_cost, w.raw("month_locks"), as_of)
 
 

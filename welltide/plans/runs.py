@@ -260,6 +260,8 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
                 # schema; written whole, it keeps one empty file with it.
                 table.write.mode("overwrite").parquet(path)
             written = spark.read.schema(table.schema).parquet(path)
+            if name == "stage_scada":
+                w.__dict__["readings"] = written.drop("ingest_ts")
             if name in _REUSED:
                 w.__dict__[_REUSED[name]] = written
             elif name in _REUSED_MONTHLY:

@@ -240,22 +240,37 @@ def parse_readings(scada_readings: DataFrame) -> DataFrame:
         F.col("tag_value").alias("value_raw"),
         value_as_number("tag_value").alias("value_num"),
         clean_text("tag_value").alias("value_text"),
-        F.col("ingest_ts").cast("timestamp_ntz").alias("ingest_ts"),
+        *([F.col("ingest_ts").cast("timestamp_ntz").alias("ingest_ts")] if "ingest_ts" in s.columns else []),
     )
 
 
-def stage_scada(scada_readings: DataFrame) -> DataFrame:
-    """Readings with a readable time, one per arrival sequence number."""
+def stage_scada(scada_readings: DataFrame, with_arrival: bool = True) -> DataFrame:
+    """Readings with a readable time, one per arrival sequence number.
+
+    ``with_arrival=False`` leaves out ``ingest_ts``; consumers that do not need
+    it (the daily fact, tag mapping) then scan one column less.
+    """
     missing = [c for c in ("well_id", "timestamp", "tag_name", "tag_value") if c not in scada_readings.columns]
     if missing:
         raise ValueError(f"scada_readings lacks required columns: {missing}")
     # Rows equal in load_seq are exact copies, so removing whole-row repeats
     # before parsing keeps one per load_seq; as a hash aggregate on the raw
     # columns it is combined map-side and parses each reading once.
-    unique = scada_readings.select(*RAW_SCADA_COLUMNS).distinct()
+    cols = RAW_SCADA_COLUMNS if with_arrival else [c for c in RAW_SCADA_COLUMNS if c != "ingest_ts"]
+    unique = scada_readings.select(*cols).distinct()
     return parse_readings(unique).filter(F.col("ts").isNotNull())
 
 
+def scada_well_days(scada_readings: DataFrame) -> DataFrame:
+    """Distinct (well, day) of readings with a readable time; reads two columns.
+
+    Copies of a reading share its day, so no dedupe by load_seq is needed.
+    """
+    ts = parse_reading_ts("timestamp")
+    days = scada_readings.select(clean_text("well_id").alias("well_id"), F.to_date(ts).alias("date"))
+    return days.filter(F.col("date").isNotNull()).distinct()
+
+
 def scada_dropped_rows(scada_readings: DataFrame) -> DataFrame:
     """Count of readings dropped for an unreadable time (one row)."""
     return (parse_readings(scada_readings)
