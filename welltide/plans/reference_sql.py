@@ -1015,6 +1015,47 @@ SCADA_DAILY_STREAM_SQL = _with(STAGED_SCADA, """on_time AS (
   SELECT * FROM staged_scada WHERE NOT (ingest_ts > ts + INTERVAL 48 HOUR))""",
                                _scada_daily("on_time")) + "SELECT * FROM scada_daily"
 
+# Required columns per feed (after header cleanup), one pair per line.
+_REQUIRED = {
+    "well_master": "well_id well_name asset route",
+    "daily_production": "asset route well_id well_name date bopd mcfd bwpd",
+    "chem_rate_changes": "date asset route well_id well_name chem_name chem_type target_gpd",
+    "chem_invoice_lines": "date asset route well_id well_name vendor line_category qty unit_cost actual_cost",
+    "failure_events": ("asset route well_id well_name install_date fail_date equipment_type failure_type "
+                       "failure_cause failure_location depth failure_cost vendor comment"),
+    "workover_jobs": "well_id event_date work_type repair_detail parts_replaced vendor cost comment",
+    "scada_readings": "well_id timestamp tag_name tag_value",
+}
+
+REQUIRED_COLUMN_CHECK_SQL = f"""
+SELECT r.t AS table_name, r.c AS record_key, 'SCHEMA' AS exception_category,
+       'MISSING_REQUIRED_COLUMN' AS exception_code, 'CRITICAL' AS severity
+FROM (VALUES {', '.join(f"('{t}', '{c}')" for t, cols in _REQUIRED.items() for c in cols.split())}) AS r(t, c)
+WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns i
+                  WHERE i.table_name = r.t
+                    AND regexp_replace(replace(lower(trim(i.column_name)), ' ', '_'), '[^a-z0-9_]', '', 'g') = r.c)
+"""
+
+_WAREHOUSE_COUNTS = [
+    ("stage_well_master", STAGE_WELL_MASTER_SQL), ("stage_production", STAGE_PRODUCTION_SQL),
+    ("stage_chemical_rates", STAGE_CHEMICAL_RATES_SQL), ("stage_chemical_cost", STAGE_CHEMICAL_COST_SQL),
+    ("stage_failures", STAGE_FAILURES_SQL), ("stage_workovers", STAGE_WORKOVERS_SQL),
+    ("stage_scada", STAGE_SCADA_SQL), ("dim_date", DIM_DATE_SQL), ("dim_well", DIM_WELL_SQL),
+    ("dim_chemical", DIM_CHEMICAL_SQL), ("fact_production_daily", FACT_PRODUCTION_DAILY_SQL),
+    ("fact_failure_event", FACT_FAILURE_EVENT_SQL), ("fact_workover_event", FACT_WORKOVER_EVENT_SQL),
+    ("chem_target_daily_v1", CHEM_TARGET_DAILY_V1_SQL), ("expected_chem_daily_v1", EXPECTED_CHEM_DAILY_V1_SQL),
+    ("chem_actual_daily_v1", CHEM_ACTUAL_DAILY_V1_SQL), ("scada_daily", SCADA_DAILY_SQL),
+    ("month_close_status", MONTH_CLOSE_STATUS_SQL),
+    # The feature table has one row per production well-day, as the labels do.
+    ("ml_feature_well_daily", FAILURE_LABELS_SQL), ("failure_labels", FAILURE_LABELS_SQL),
+    ("scada_report", SCADA_REPORT_SQL), ("bad_actor_wells", BAD_ACTOR_WELLS_SQL),
+    ("workover_report", WORKOVER_REPORT_SQL), ("ml_readiness", ML_READINESS_SQL),
+]
+
+WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'manual' AS batch_id, '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count, "
+    f"'SUCCESS' AS status" for name, sql in _WAREHOUSE_COUNTS)
+
 REFERENCE_SQL = {
     "stage_well_master": STAGE_WELL_MASTER_SQL,
     "stage_production": STAGE_PRODUCTION_SQL,
@@ -1085,4 +1126,6 @@ REFERENCE_SQL = {
     "table_audit": TABLE_AUDIT_SQL,
     "production_fact_incremental": PRODUCTION_FACT_INCREMENTAL_SQL,
     "scada_daily_stream": SCADA_DAILY_STREAM_SQL,
+    "required_column_check": REQUIRED_COLUMN_CHECK_SQL,
+    "warehouse_build": WAREHOUSE_BUILD_SQL,
 }
