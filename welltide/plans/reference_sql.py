@@ -844,12 +844,13 @@ SELECT 'ml_label_failure', count(*), count(DISTINCT well_id), min(date), max(dat
 
 BAD_ACTOR_WELLS_SQL = _with(*_RECON_BASE, STAGED_SCADA, _scada_daily("staged_scada"), FACT_FAILURES,
                             STAGED_WORKOVERS, FACT_WORKOVERS, DIM_WELL) + """,
-f AS (SELECT well_id, count(*) AS failures, sum(failure_cost) AS failure_cost, avg(run_life_days) AS avg_run_life
+f AS (SELECT well_id, count(*) AS failures, round(sum(failure_cost), 9) AS failure_cost,
+             round(avg(run_life_days), 9) AS avg_run_life
       FROM fact_failures GROUP BY 1),
 c AS (SELECT well_id, count(*) FILTER (WHERE exception_code <> 'OK') AS chem_exception_days FROM recon_coded GROUP BY 1),
 s AS (SELECT well_id, count(*) FILTER (WHERE pre_failure_flag) AS alert_days,
-             avg(deterioration_score) AS avg_deterioration FROM scada_daily GROUP BY 1),
-w AS (SELECT well_id, count(*) AS workover_count, sum(cost) AS workover_cost FROM fact_workovers GROUP BY 1),
+             round(avg(deterioration_score), 9) AS avg_deterioration FROM scada_daily GROUP BY 1),
+w AS (SELECT well_id, count(*) AS workover_count, round(sum(cost), 9) AS workover_cost FROM fact_workovers GROUP BY 1),
 ids AS (SELECT well_id FROM f UNION SELECT well_id FROM c UNION SELECT well_id FROM s UNION SELECT well_id FROM w),
 attrs AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY well_id
                                    ORDER BY well_name, asset, route, lift_type) AS rn FROM dim_well) WHERE rn = 1)
@@ -857,8 +858,8 @@ SELECT i.well_id, coalesce(f.failures, 0) AS failures, coalesce(f.failure_cost,
        coalesce(f.avg_run_life, 0) AS avg_run_life, coalesce(c.chem_exception_days, 0) AS chem_exception_days,
        coalesce(s.alert_days, 0) AS alert_days, coalesce(s.avg_deterioration, 0) AS avg_deterioration,
        coalesce(w.workover_count, 0) AS workover_count, coalesce(w.workover_cost, 0) AS workover_cost,
-       3 * coalesce(f.failures, 0) + 0.1 * coalesce(c.chem_exception_days, 0) + 1.5 * coalesce(s.alert_days, 0)
-         + 2 * coalesce(s.avg_deterioration, 0) + 1.25 * coalesce(w.workover_count, 0) AS risk_score,
+       round(3 * coalesce(f.failures, 0) + 0.1 * coalesce(c.chem_exception_days, 0) + 1.5 * coalesce(s.alert_days, 0)
+         + 2 * coalesce(s.avg_deterioration, 0) + 1.25 * coalesce(w.workover_count, 0), 9) AS risk_score,
        a.well_name, a.asset, a.route, a.lift_type
 FROM ids i LEFT JOIN f USING (well_id) LEFT JOIN c USING (well_id) LEFT JOIN s USING (well_id)
 LEFT JOIN w USING (well_id) LEFT JOIN attrs a USING (well_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from welltide.functions import clean_text, round_half_even
+from welltide.functions import clean_text, round_half_even, snap
 from welltide.operators.dedupe import keep_last
 from welltide.operators.exceptions import union_all
 from welltide.operators.windows import asof_backward
@@ -110,16 +110,16 @@ def bad_actor_wells(fact_failures: DataFrame, recon_coded: DataFrame, daily_scad
     u = union_all([f, c, s, w])
     g = u.groupBy("well_id").agg(
         F.sum("failures").cast("long").alias("failures"),
-        F.coalesce(F.sum("failure_cost"), F.lit(0.0)).alias("failure_cost"),
-        F.coalesce(F.try_divide(F.sum("run_life_sum"), F.sum("run_life_n")), F.lit(0.0)).alias("avg_run_life"),
+        F.coalesce(snap(F.sum("failure_cost")), F.lit(0.0)).alias("failure_cost"),
+        F.coalesce(snap(F.try_divide(F.sum("run_life_sum"), F.sum("run_life_n"))), F.lit(0.0)).alias("avg_run_life"),
         F.sum("chem_exception_days").cast("long").alias("chem_exception_days"),
         F.coalesce(F.sum("alert_days"), F.lit(0.0)).cast("long").alias("alert_days"),
-        F.coalesce(F.try_divide(F.sum("det_sum"), F.sum("det_n")), F.lit(0.0)).alias("avg_deterioration"),
+        F.coalesce(snap(F.try_divide(F.sum("det_sum"), F.sum("det_n"))), F.lit(0.0)).alias("avg_deterioration"),
         F.sum("workover_count").cast("long").alias("workover_count"),
-        F.coalesce(F.sum("workover_cost"), F.lit(0.0)).alias("workover_cost"))
+        F.coalesce(snap(F.sum("workover_cost")), F.lit(0.0)).alias("workover_cost"))
     score = (3 * F.col("failures") + 0.1 * F.col("chem_exception_days") + 1.5 * F.col("alert_days")
              + 2 * F.col("avg_deterioration") + 1.25 * F.col("workover_count"))
-    g = g.withColumn("risk_score", score.cast("double"))
+    g = g.withColumn("risk_score", snap(score.cast("double")))
     return (g.join(attrs, "well_id", "left")
             .orderBy(F.col("risk_score").desc(), "well_id"))
 
