@@ -50,6 +50,6 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         "scada_readings": readings.repartition(7, F.rand(3)),
         "chem_invoice_lines": lines.repartition(5, F.rand(5))})
     for name in ("scada_daily", "esp_daily_summary", "rod_pump_daily_summary", "chem_actual_daily",
-                 "chem_recon_daily"):
+                 "chem_recon_daily", "chem_rolling_feed_gap", "bad_actor_wells"):
         job = getattr(jobs, f"{name}_job")
         assert not differences(job(spark, odd_dir).toPandas(), job(spark, shuffled).toPandas()), name
