@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,15 @@ def components(links: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.min("component").alias("component")))
 
 
-def with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs (a, b, ...) of documents with both texts, text_a and text_b.
+def with_both(pairs: DataFrame, docs: DataFrame, column: str,
+              prepare: Callable[[DataFrame], DataFrame] = lambda texts: texts) -> DataFrame:
+    """Pairs (a, b, ...) of documents with a column of each, as <column>_a and <column>_b.
 
-    Texts that some pair needs are cut out of the corpus once and written, so the two joins
-    move only those.
+    Texts that some pair needs are cut out of the corpus once, prepared (doc_id, text) to
+    (doc_id, column) and written, so the two joins move only those.
     """
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), "texts")
-    return (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    needed = written(prepare(texts), "texts")
+    return (pairs.join(needed.select(F.col("doc_id").alias("a"), F.col(column).alias(f"{column}_a")), "a")
+            .join(needed.select(F.col("doc_id").alias("b"), F.col(column).alias(f"{column}_b")), "b"))
