@@ -156,8 +156,8 @@ def _predict(net: list[np.ndarray], names: list[str]):
                     known, learned = known[order], np.concatenate([learned, evidence[~old]])[order]
                 rows = len(bounds) - 1
                 total = np.stack([np.bincount(text, evidence[back, k], minlength=rows) for k in range(len(names))], axis=1)
-                # Bytes of a word say much the same, so a word of average length counts as one witness.
-                total /= 4
+                # Bytes of a word say much the same, so four of them count as one witness.
+                total = total / 4
                 chance = np.exp(total - total.max(axis=1, keepdims=True))
                 chance /= chance.sum(axis=1, keepdims=True)
                 part = batch.slice(row, rows)

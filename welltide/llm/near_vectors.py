@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from welltide.llm.shared import components, written
+from welltide.llm.shared import Scratch, components
 
 SIMILARITY = 0.98
 BLOCKS = 4
@@ -97,6 +97,7 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     Filters then pair leaders; two classes link wholly, not at all, or, near the limit only, member
     by member. A group of many copies so costs one comparison per copy.
     """
+    scratch = Scratch(embeddings.sparkSession, "near_vectors")
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -106,18 +107,18 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     # About twenty filters per vector keep buckets small at every size of the table.
     per_block = int(np.clip((20 * max(1, rows.count())) ** (1 / BLOCKS), 8, 96))
     kind = embeddings.schema["label"].dataType.simpleString()
-    vectors = written(usable.mapInArrow(
-        _filters(per_block), f"vec_id long, label {kind}, size int, unit array<double>, filters array<long>"), "vectors")
+    vectors = scratch.written(usable.mapInArrow(
+        _filters(per_block), f"vec_id long, label {kind}, size int, unit array<double>, filters array<long>"))
 
     home = ["label", "size", "home"]
     at_home = vectors.withColumn("home", F.col("filters")[0])
     leaders = at_home.groupBy(*home).agg(F.min_by(F.struct("vec_id", "unit"), "vec_id").alias("leader"))
-    members = written(
+    members = scratch.written(
         at_home.join(leaders, home).withColumn("leader_unit", F.col("leader.unit"))
         .select("vec_id", "unit", F.when(_angle("unit", "leader_unit") <= RADIUS, F.col("leader.vec_id"))
-                .otherwise(F.col("vec_id")).alias("leader")), "members")
+                .otherwise(F.col("vec_id")).alias("leader")))
     sizes = members.groupBy("leader").agg(F.count("*").alias("n"))
-    classes = written(vectors.join(sizes, F.col("vec_id") == F.col("leader")).drop("vec_id"), "classes")
+    classes = scratch.written(vectors.join(sizes, F.col("vec_id") == F.col("leader")).drop("vec_id"))
 
     passing = classes.select("leader", "label", "size", F.explode("filters").alias("filter"))
     pairs = (passing.withColumnRenamed("leader", "a").join(passing.withColumnRenamed("leader", "b"), ["label", "size", "filter"])
@@ -125,31 +126,32 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     side = classes.select("leader", "n", "unit")
     limit = float(np.arccos(similarity))
     spread = sum(F.when(F.col(n) > 1, RADIUS).otherwise(0.0) for n in ("n_a", "n_b"))
-    near = written(
+    near = scratch.written(
         pairs.join(side.toDF("a", "n_a", "unit_a"), "a").join(side.toDF("b", "n_b", "unit_b"), "b")
         .withColumn("angle", _angle("unit_a", "unit_b")).withColumn("spread", spread)
         .where(F.col("angle") - F.col("spread") <= limit + 1e-9)
         .select("a", "b", "n_a", "n_b", (F.when(F.col("spread") == 0, _dot("unit_a", "unit_b") >= similarity)
                                          .otherwise(F.col("angle") + F.col("spread") < limit - 1e-9)).alias("whole"),
-                (F.col("spread") > 0).alias("wide")), "near")
+                (F.col("spread") > 0).alias("wide")))
     whole = near.where("whole")
     by_class = (whole.select(F.col("a").alias("leader"), F.col("n_b").alias("n"))
                 .unionByName(whole.select(F.col("b").alias("leader"), F.col("n_a").alias("n")))
                 .unionByName(sizes.select("leader", (F.col("n") - 1).alias("n"))).groupBy("leader").agg(F.sum("n").alias("links")))
-    one_by_one = written(
+    one_by_one = scratch.written(
         near.where("not whole and wide").select("a", "b")
         .join(members.select(F.col("leader").alias("a"), F.col("vec_id").alias("va"), F.col("unit").alias("unit_a")), "a")
         .join(members.select(F.col("leader").alias("b"), F.col("vec_id").alias("vb"), F.col("unit").alias("unit_b")), "b")
-        .where(_dot("unit_a", "unit_b") >= similarity).select("a", "b", "va", "vb"), "links")
+        .where(_dot("unit_a", "unit_b") >= similarity).select("a", "b", "va", "vb"))
     by_vector = (one_by_one.select(F.explode(F.array("va", "vb")).alias("vec_id"))
                  .groupBy("vec_id").agg(F.count("*").alias("more")))
-    joined = components(whole.select("a", "b").unionByName(one_by_one.select("a", "b")))
+    joined = components(whole.select("a", "b").unionByName(one_by_one.select("a", "b")), scratch)
     # A class's leader has its smallest id, so the smallest leader is the component's smallest vector.
     linked = (members.select("vec_id", "leader").join(by_class, "leader").join(by_vector, "vec_id", "left")
               .join(joined, F.col("leader") == F.col("node"), "left")
               .select("vec_id", (F.col("links") + F.coalesce("more", F.lit(0))).alias("n_links"),
                       F.coalesce("component", "leader").alias("component_id")))
-    return (rows.select("vec_id").join(linked, "vec_id", "left")
+    return scratch.finish(
+            rows.select("vec_id").join(linked, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.session import run_dir
@@ -13,12 +11,35 @@ from welltide.session import run_dir
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back: it is computed once and survives
     the loss of any executor."""
-    path = run_dir(df.sparkSession, name)
+    return _reread(df, run_dir(df.sparkSession, name))
+
+
+def _reread(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def components(links: DataFrame) -> DataFrame:
+class Scratch:
+    """A folder of its own in the shared folder for the intermediate tables of one operator's run."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name, self.tables = spark, name, 0
+        self.path = run_dir(spark, f"{name}_scratch")
+
+    def written(self, df: DataFrame) -> DataFrame:
+        """Write an intermediate table and read it back."""
+        self.tables += 1
+        return _reread(df, f"{self.path}/{self.tables}")
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Write the operator's result, then delete the intermediate tables it was made from."""
+        result = written(result, self.name)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        return result
+
+
+def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Connected components of links (a, b): one row (node, component) per linked node, where
     component is the smallest node reachable.
 
@@ -26,8 +47,7 @@ def components(links: DataFrame) -> DataFrame:
     node and its smaller neighbours at the smallest of them, so long chains shrink by a factor per
     pass. Only minima are grouped, never neighbour lists: a node with very many links stays cheap.
     """
-    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                                F.least("a", "b").alias("b")).distinct(), "links")
+    edges = scratch.written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -38,7 +58,7 @@ def components(links: DataFrame) -> DataFrame:
         joined = far.join(least, "a")
         near = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
             joined.select("a", F.col("m").alias("b")))
-        edges = written(near.where("a <> b").distinct(), "links")
+        edges = scratch.written(near.where("a <> b").distinct())
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -46,17 +66,3 @@ def components(links: DataFrame) -> DataFrame:
     return (edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")))
             .groupBy("node").agg(F.min("component").alias("component")))
-
-
-def with_both(pairs: DataFrame, docs: DataFrame, column: str,
-              prepare: Callable[[DataFrame], DataFrame] = lambda texts: texts) -> DataFrame:
-    """Pairs (a, b, ...) of documents with a column of each, as <column>_a and <column>_b.
-
-    Texts that some pair needs are cut out of the corpus once, prepared (doc_id, text) to
-    (doc_id, column) and written, so the two joins move only those.
-    """
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    needed = written(prepare(texts), "texts")
-    return (pairs.join(needed.select(F.col("doc_id").alias("a"), F.col(column).alias(f"{column}_a")), "a")
-            .join(needed.select(F.col("doc_id").alias("b"), F.col(column).alias(f"{column}_b")), "b"))
