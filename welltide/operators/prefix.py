@@ -1,44 +1,36 @@
 """Exact running totals over a global order, without one-partition windows.
 
-Rows are range-partitioned on the order key (so partition i holds the i-th
-range of keys), each partition's totals are summed into offsets (one small
-row per partition), and the running total inside a partition is a window
-partitioned by the partition id. Work and memory stay spread over all tasks.
+Range bounds of the order are taken from the data once and give every row a bucket number that
+depends on its value alone. Bucket totals (one small row each) become offsets, and the running
+total inside a bucket is a window over that bucket. Work and memory stay spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_totals(df: DataFrame, order: Sequence[Column], sums: dict[str, Column],
-                   partitions: int | None = None, inclusive: bool = True) -> DataFrame:
+def running_totals(df: DataFrame, order: str, sums: dict[str, Column],
+                   buckets: int | None = None, inclusive: bool = True) -> DataFrame:
     """Add ``cum_<name>`` = sum of ``sums[name]`` over rows ordered up to the current one.
 
-    ``order`` must be a unique, total order (for example a distinct score). With
-    ``inclusive=False`` the current row is excluded.
+    ``order`` names a numeric column of distinct values, such as a distinct score. With
+    ``inclusive=False`` the current row is excluded. The bounds only balance the buckets: totals are
+    exact whatever they are. Finding them reads the column once more.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vals = df.select("*", *[c.alias(f"_v_{k}") for k, c in sums.items()])
-    parted = vals.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    # Both branches below read the same range exchange: Spark plans it once
-    # and reuses it, so they see the same partition ids. The range bounds are
-    # fixed when the exchange is planned, so recomputing lost shuffle blocks
-    # after an executor loss assigns every row to the same partition again.
-    totals = parted.groupBy("_pid").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
-    # One row per partition: a global window here is bounded by the partition count.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}")
-                                      for k in sums])
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = sorted(set(df.approxQuantile(order, [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
+    value = F.col(order).cast("double")
+    bucket = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= value)) if bounds else F.lit(0)
+    placed = df.select("*", *[c.alias(f"_v_{k}") for k, c in sums.items()], bucket.alias("_bucket"))
+    totals = placed.groupBy("_bucket").agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
+    # One row per bucket: a global window here is bounded by the bucket count.
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}")
+                                         for k in sums])
     frame_end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)
-    inner = parted.select("*", *[F.coalesce(F.sum(f"_v_{k}").over(w), F.lit(0)).alias(f"_i_{k}")
-                                 for k in sums])
-    joined = inner.join(F.broadcast(offsets), "_pid")
-    out = joined.select(*df.columns, *[(F.col(f"_o_{k}") + F.col(f"_i_{k}")).alias(f"cum_{k}")
-                                       for k in sums])
-    return out
+    w = Window.partitionBy("_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, frame_end)
+    inner = placed.select("*", *[F.coalesce(F.sum(f"_v_{k}").over(w), F.lit(0)).alias(f"_i_{k}") for k in sums])
+    joined = inner.join(F.broadcast(offsets), "_bucket")
+    return joined.select(*df.columns, *[(F.col(f"_o_{k}") + F.col(f"_i_{k}")).alias(f"cum_{k}") for k in sums])

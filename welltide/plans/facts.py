@@ -82,7 +82,7 @@ def fact_workover_event(workover_jobs: DataFrame) -> DataFrame:
     """
     staged = stage_workovers(workover_jobs)
     seqs = staged.select("load_seq").distinct()
-    pos = running_totals(seqs, [F.col("load_seq")], {"n": F.lit(1)}, inclusive=False)
+    pos = running_totals(seqs, "load_seq", {"n": F.lit(1)}, inclusive=False)
     j = staged.join(pos, "load_seq", "left")
     return j.select(
         F.concat_ws("_", F.col("well_id"), yyyymmdd_or_na("event_date"),

@@ -236,7 +236,8 @@ def failure_labels(fact_production: DataFrame, fact_failures: DataFrame) -> Data
     a failure on the day itself is not "within" (the horizon is (day, day + h]).
     """
     spine = _spine(fact_production).distinct()
-    fails = dated_failures(fact_failures).select(
+    # Every report counts here: reports that share an event id may differ in type.
+    fails = fact_failures.filter(F.col("fail_date").isNotNull()).select(
         "well_id", F.col("fail_date").alias("date"),
         F.col("failure_type").isNull().alias("_type_null"), "failure_type")
     nxt = next_event_after(spine, fails, ["well_id"], "date", ["_type_null", "failure_type"])

@@ -351,8 +351,7 @@ def workover_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_coverage_by_well_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = WellData(spark, base_dir)
-    return reports.feed_coverage_by_well(_tables(w), w.readings)
+    return reports.feed_coverage_by_well(_tables(WellData(spark, base_dir)))
 
 
 def failure_classification_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -176,73 +176,56 @@ def dose_ppm_by_basis(rate: Column, basis: Column, oil: Column, water: Column, g
 def chem_recon_daily_v1(expected_v1: DataFrame, targets_v1: DataFrame, actual_v1: DataFrame,
                         fact_production: DataFrame, dim_chem: DataFrame,
                         chem_tolerance: DataFrame) -> DataFrame:
-    """First-generation reconciliation with operational, financial and exception codes.
-
-    Targets full-outer expectations; the rate and basis fall back to the
-    expectation and the basis then to the chemical dimension. The day's
-    chemical volume is the actual rate; spend sums all lines of the chemical.
+    """First-generation reconciliation: what was planned, set, injected and paid per well, day and chemical.
+
+    Every row that any of the three sources has is kept. ``planned`` says that a program or target
+    asks for the chemical that day, whether or not its rate is known; ``injected_gpd`` is the day's
+    invoiced volume and ``spend`` its cost. Three codes sum a row up:
+
+    - ``operational_status`` compares volume with target, within the chemical type's low tolerance:
+      NO_TARGET, NOT_INJECTED, UNDER, OVER or WITHIN.
+    - ``financial_status`` compares plan with spend: PLANNED_AND_PAID, NOT_PAID, UNPLANNED_SPEND or NO_SPEND.
+    - ``exception_code`` names what someone has to act on: a product without a key, a plan without a
+      rate, treatment outside any plan, a missed treatment, a dose that cannot be worked out, or the
+      operational status when that is off target; else OK.
     """
-    e = expected_v1.select(*KEYS, "expected_rate", "expected_basis", "confidence",
-                           F.lit(True).alias("_e"))
-    t = targets_v1.select(*KEYS, "target_rate", "target_basis", F.lit(True).alias("_t"))
-    r = e.join(t, KEYS, "full")
-    r = r.select(*KEYS,
-                 F.coalesce("expected_rate", F.lit(None)).alias("expected_rate"),
-                 F.coalesce("target_rate", "expected_rate").alias("target_rate"),
-                 F.coalesce("target_basis", "expected_basis").alias("_basis"),
-                 F.col("expected_rate").isNotNull().alias("expected_flag"),
-                 F.col("confidence").alias("confidence_status"))
-    r = r.withColumn("target_exists_flag", F.col("target_rate").isNotNull())
-    dim = dim_chem.groupBy("chemical_key").agg(F.min("chem_type").alias("chem_type"),
-                                               F.min("dose_basis").alias("_dim_basis"))
-    r = r.join(dim, "chemical_key", "left")
-    r = r.withColumn("target_basis", F.coalesce("_basis", "_dim_basis"))
-    prod = fact_production.select("well_id", "date", "oil_bbl", "water_bbl", "gas_mcf")
-    r = r.join(prod, ["well_id", "date"], "left")
-    act = (actual_v1.filter(F.col("chemical_key").isNotNull())
-           .groupBy(*KEYS).agg(F.sum("actual_qty").alias("actual_rate"),
-                               F.sum("actual_cost").alias("spend")))
-    r = r.join(act, KEYS, "left")
-    r = r.withColumn("actual_exists_flag", F.col("actual_rate").isNotNull()) \
-         .withColumn("spend_exists_flag", F.col("spend").isNotNull())
-    oil, water, gas = F.col("oil_bbl"), F.col("water_bbl"), F.col("gas_mcf")
-    r = r.withColumn("target_ppm", dose_ppm_by_basis(F.col("target_rate"), F.col("target_basis"), oil, water, gas))
-    r = r.withColumn("actual_ppm", dose_ppm_by_basis(F.col("actual_rate"), F.col("target_basis"), oil, water, gas))
-    def pct(a, b):
-        return F.when(b != 0, (a - b) / b * 100.0)
-    r = r.withColumn("variance_rate_pct", pct(F.col("actual_rate"), F.col("target_rate")))
-    r = r.withColumn("variance_ppm_pct", pct(F.col("actual_ppm"), F.col("target_ppm")))
-    r = tolerance_for(r, chem_tolerance, value_col="low_variance_pct", out="_low", case_insensitive=False)
-    tr, ar = F.col("target_rate"), F.col("actual_rate")
-    op = (F.when(tr.isNull() & ar.isNull(), "UNKNOWN")
-          .when(ar.isNull(), "TARGET_ONLY")
-          .when(tr.isNull(), "ACTUAL_ONLY")
-          .when(tr == 0, "UNKNOWN")
-          .when(F.col("variance_rate_pct") < -F.col("_low"), "UNDER")
-          .when(F.col("variance_rate_pct") > F.col("_low"), "OVER")
-          .otherwise("COMPLIANT"))
-    te, se, ae, ef = (F.col("target_exists_flag"), F.col("spend_exists_flag"),
-                      F.col("actual_exists_flag"), F.col("expected_flag"))
-    fin = (F.when(~te & se, "SPEND_WITHOUT_TARGET").when(te & ~se, "TARGET_NO_SPEND")
-           .when(te & se, "SPEND_PRESENT").otherwise("UNKNOWN"))
-    code = (F.when(F.col("chemical_key").isNull(), "UNMAPPED_CHEMICAL")
-            .when(F.col("target_basis").isNull(), "MISSING_BASIS")
-            .when(ef & ~te & se, "EXPECTED_SPEND_NO_TARGET")
-            .when(ef & ~te, "EXPECTED_NO_TARGET")
-            .when(~ef & te, "TARGET_NOT_IN_PROGRAM")
-            .when(F.col("target_ppm").isNull(), "MISSING_PRODUCTION")
-            .when(te & ~ae & ~se, "TARGET_ONLY")
-            .when(te & ~ae & se, "TARGET_AND_SPEND_NO_ACTUAL")
-            .when(~te & ~ae & se, "SPEND_ONLY")
-            .when(~te & ae, "ACTUAL_NO_TARGET")
-            .when(te & ae & se, "FULL_MATCH")
-            .otherwise("UNKNOWN"))
-    r = r.withColumn("operational_status", op).withColumn("financial_status", fin) \
-         .withColumn("exception_code", code)
-    return r.select(*KEYS, "chem_type", "expected_flag", "target_exists_flag", "actual_exists_flag",
-                    "spend_exists_flag", "target_rate", "actual_rate", "target_basis", "target_ppm",
-                    "actual_ppm", "spend", "variance_rate_pct", "variance_ppm_pct",
-                    "operational_status", "financial_status", "exception_code", "confidence_status")
+    evidence = (
+        expected_v1.select(*KEYS, F.lit(True).alias("planned"), "expected_rate", F.col("expected_basis").alias("basis_2"))
+        .unionByName(targets_v1.select(*KEYS, F.lit(True).alias("planned"), "target_rate",
+                                       F.col("target_basis").alias("basis_1")), allowMissingColumns=True)
+        .unionByName(actual_v1.select(*KEYS, F.col("actual_qty").alias("volume"), F.col("actual_cost").alias("cost")),
+                     allowMissingColumns=True))
+    day = evidence.groupBy(*KEYS).agg(
+        F.coalesce(F.bool_or("planned"), F.lit(False)).alias("planned"),
+        F.coalesce(F.max("target_rate"), F.max("expected_rate")).alias("target_gpd"),
+        F.coalesce(F.max("basis_1"), F.max("basis_2")).alias("basis"),
+        F.sum("volume").alias("injected_gpd"), F.sum("cost").alias("spend"))
+    chemicals = dim_chem.groupBy("chemical_key").agg(F.min("chem_type").alias("chem_type"),
+                                                     F.min("dose_basis").alias("usual_basis"))
+    liquids = fact_production.select("well_id", "date", "oil_bbl", "water_bbl", "gas_mcf")
+    day = day.join(chemicals, "chemical_key", "left").join(liquids, ["well_id", "date"], "left")
+    day = tolerance_for(day, chem_tolerance, value_col="low_variance_pct", out="allowed_pct", case_insensitive=False)
+
+    target, injected = F.col("target_gpd"), F.col("injected_gpd")
+    volumes = (F.coalesce("basis", "usual_basis"), F.col("oil_bbl"), F.col("water_bbl"), F.col("gas_mcf"))
+    off_pct = F.when(target != 0, (injected / target - 1) * 100)
+    operational = (F.when(target.isNull(), "NO_TARGET").when(injected.isNull(), "NOT_INJECTED")
+                   .when((target == 0) & (injected > 0), "OVER").when(off_pct < -F.col("allowed_pct"), "UNDER")
+                   .when(off_pct > F.col("allowed_pct"), "OVER").otherwise("WITHIN"))
+    paid = F.coalesce(F.col("spend") != 0, F.lit(False))
+    financial = (F.when(F.col("planned") & paid, "PLANNED_AND_PAID").when(F.col("planned"), "NOT_PAID")
+                 .when(paid, "UNPLANNED_SPEND").otherwise("NO_SPEND"))
+    action = (F.when(F.col("chemical_key").isNull(), "UNKNOWN_PRODUCT")
+              .when(~F.col("planned"), "OUTSIDE_PLAN")
+              .when(target.isNull(), "RATE_NOT_SET")
+              .when(F.col("operational_status") == "NOT_INJECTED", "TREATMENT_MISSED")
+              .when(F.col("operational_status").isin("UNDER", "OVER"), F.concat(F.col("operational_status"), F.lit("_TREATED")))
+              .when(F.col("target_ppm").isNull(), "DOSE_UNKNOWN").otherwise("OK"))
+    return day.select(
+        *KEYS, "chem_type", "planned", "target_gpd", "injected_gpd", "spend", off_pct.alias("off_target_pct"),
+        dose_ppm_by_basis(target, *volumes).alias("target_ppm"), dose_ppm_by_basis(injected, *volumes).alias("injected_ppm"),
+        operational.alias("operational_status"), financial.alias("financial_status"),
+    ).withColumn("exception_code", action)
 
 
 def chemistry_report_v1(recon_v1: DataFrame, well_attrs: DataFrame, dim_chem: DataFrame) -> DataFrame:

@@ -914,19 +914,20 @@ p AS (SELECT {_trim('well_id')} AS well_id, count(*) AS n, min(date) AS lo, max(
       FROM daily_production GROUP BY 1),
 r AS (SELECT {_trim('well_id')} AS well_id, count(*) AS n FROM chem_rate_changes GROUP BY 1),
 i AS (SELECT {_trim('well_id')} AS well_id, count(*) AS n FROM chem_invoice_lines GROUP BY 1),
-s AS (SELECT well_id, count(*) AS n, min(date) AS lo, max(date) AS hi FROM staged_scada GROUP BY 1),
+s AS (SELECT well_id, min(date) AS lo, max(date) AS hi FROM staged_scada GROUP BY 1),
 f AS (SELECT {_trim('well_id')} AS well_id, count(*) AS n FROM failure_events GROUP BY 1),
 w AS (SELECT {_trim('well_id')} AS well_id, count(*) AS n FROM workover_jobs GROUP BY 1),
 m AS (SELECT DISTINCT {_trim('well_id')} AS well_id FROM well_master),
-sr AS (SELECT {_trim('well_id')} AS well_id FROM scada_readings),
+sr AS (SELECT {_trim('well_id')} AS well_id, count(*) AS n FROM scada_readings GROUP BY 1),
 ids AS (SELECT well_id FROM m UNION SELECT well_id FROM p UNION SELECT well_id FROM r UNION SELECT well_id FROM i
         UNION SELECT well_id FROM sr UNION SELECT well_id FROM f UNION SELECT well_id FROM w)
 SELECT ids.well_id, m.well_id IS NOT NULL AS in_master, coalesce(p.n, 0) AS production_rows,
        p.lo AS production_first, p.hi AS production_last, coalesce(r.n, 0) AS rate_rows,
-       coalesce(i.n, 0) AS invoice_rows, coalesce(s.n, 0) AS scada_rows, s.lo AS scada_first, s.hi AS scada_last,
+       coalesce(i.n, 0) AS invoice_rows, coalesce(sr.n, 0) AS scada_rows, s.lo AS scada_first, s.hi AS scada_last,
        coalesce(f.n, 0) AS failure_count, coalesce(w.n, 0) AS workover_count
 FROM ids LEFT JOIN m USING (well_id) LEFT JOIN p USING (well_id) LEFT JOIN r USING (well_id)
-LEFT JOIN i USING (well_id) LEFT JOIN s USING (well_id) LEFT JOIN f USING (well_id) LEFT JOIN w USING (well_id)
+LEFT JOIN i USING (well_id) LEFT JOIN sr USING (well_id) LEFT JOIN s USING (well_id)
+LEFT JOIN f USING (well_id) LEFT JOIN w USING (well_id)
 """
 
 # ---------------------------------------------------------------- validation

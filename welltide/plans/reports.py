@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from welltide.functions.dates import parse_reading_ts
 from welltide.functions import clean_text, round_half_even, snap
 from welltide.operators.dedupe import keep_last
 from welltide.operators.exceptions import union_all
@@ -103,7 +104,7 @@ def bad_actor_wells(fact_failures: DataFrame, recon_coded: DataFrame, daily_scad
             "double").alias(k) for k, v in base.items()])
     f = part(fact_failures, failures=F.lit(1), failure_cost=F.col("failure_cost"),
              run_life_sum=F.col("run_life_days"), run_life_n=F.col("run_life_days").isNotNull().cast("int"))
-    c = part(recon_coded.filter(F.col("exception_code") != "OK"), chem_exception_days=F.lit(1))
+    c = part(recon_coded, chem_exception_days=(F.col("exception_code") != "OK").cast("int"))
     s = part(daily_scada, alert_days=F.col("pre_failure_flag").cast("int"), det_sum=F.col("deterioration_score"),
              det_n=F.col("deterioration_score").isNotNull().cast("int"))
     w = part(fact_workovers, workover_count=F.lit(1), workover_cost=F.col("cost"))
@@ -131,8 +132,9 @@ def workover_report(fact_workovers: DataFrame, attrs: DataFrame) -> DataFrame:
                     "load_seq")
 
 
-def feed_coverage_by_well(tables: dict[str, DataFrame], staged_scada: DataFrame) -> DataFrame:
-    """Which feeds cover each well, and over which dates."""
+def feed_coverage_by_well(tables: dict[str, DataFrame]) -> DataFrame:
+    """Which feeds cover each well, and over which dates; every delivered row counts."""
+    readings = tables["scada_readings"].select("well_id", F.to_date(parse_reading_ts("timestamp")).alias("date"))
     def part(df, p_date=None, s_date=None, **counts):
         cols = {"in_master": F.lit(False), "production_rows": F.lit(0), "rate_rows": F.lit(0),
                 "invoice_rows": F.lit(0), "scada_rows": F.lit(0), "failure_count": F.lit(0),
@@ -148,7 +150,7 @@ def feed_coverage_by_well(tables: dict[str, DataFrame], staged_scada: DataFrame)
         part(tables["daily_production"], p_date="date", production_rows=F.lit(1)),
         part(tables["chem_rate_changes"], rate_rows=F.lit(1)),
         part(tables["chem_invoice_lines"], invoice_rows=F.lit(1)),
-        part(staged_scada, s_date="date", scada_rows=F.lit(1)),
+        part(readings, s_date="date", scada_rows=F.lit(1)),
         part(tables["failure_events"], failure_count=F.lit(1)),
         part(tables["workover_jobs"], workover_count=F.lit(1)),
     ]

@@ -4,14 +4,17 @@ and the nightly warehouse build.
 These jobs write: tables go to the shared folder the cluster names in
 ``spark.checkpoint.dir`` (see :func:`welltide.session.shared_dir`), or to an
 explicit folder. Logs and histories are partitioned by ``batch_id`` and written
-with dynamic partition overwrite, so rerunning a batch replaces its rows.
+one folder per batch, so rerunning a batch replaces its rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
+import re
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +49,19 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_batch(df: DataFrame, path: str) -> None:
-    """Replace this batch's partition of a batch-partitioned table, keep the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
+    """Replace this batch's partition of a batch-partitioned table, keep the others.
+
+    The partition's own folder is overwritten, so a batch that has no rows any more ends up empty.
+    """
+    folder = re.sub(r"""["#%'*/:=?\\\x7f{\[\]^\x00-\x1f]""", lambda m: f"%{ord(m[0]):02X}", batch_id)
+    replace_table(df.drop("batch_id"), f"{path}/batch_id={folder}")
+
+
+def replace_table(df: DataFrame, path: str, partition: str | None = None) -> None:
+    """Overwrite a whole table, partitions that left it included, whatever the session's setting."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(partition) if partition else writer).parquet(path)
 
 
 def read_batch(spark: SparkSession, path: str, schema: str, batch_id: str) -> DataFrame:
@@ -80,18 +92,33 @@ def train_failure_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return model.coefficients_frame(spark, fitted)
 
 
-def feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = WellData(spark, base_dir)
-    _, fitted = _fit(spark, w, run_dir(spark, "failure_model"))
+def saved_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> str:
+    """Path of the failure model to use: the given one, else the feed folder's own in the shared
+    folder, which is fitted on first use."""
+    if model_path:
+        return model_path
+    feed = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark)}/welltide/failure_model/{feed}"
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/stages")
+    if not done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done):
+        _fit(spark, WellData(spark, base_dir), path)
+    return path
+
+
+def feature_importance_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Terms of the saved model, largest coefficient first."""
+    fitted = PipelineModel.load(saved_model(spark, base_dir, model_path))
     return model.feature_importance(model.coefficients_frame(spark, fitted))
 
 
-def score_failure_risk_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit and save the model, then score every feature well-day from the saved model."""
+def score_failure_risk_job(spark: SparkSession, base_dir: str, model_path: str | None = None,
+                           scored_path: str | None = None) -> DataFrame:
+    """Score every feature well-day with the saved model; write the scored table and return it."""
     w = WellData(spark, base_dir)
-    path = run_dir(spark, "failure_model")
-    _fit(spark, w, path)
-    return model.score_failure_risk(w.ml_features, path, w.well_attributes)
+    scored = model.score_failure_risk(w.ml_features, saved_model(spark, base_dir, model_path), w.well_attributes)
+    path = scored_path or run_dir(spark, "scored")
+    replace_table(scored, path)
+    return spark.read.schema(scored.schema).parquet(path)
 
 
 def failure_risk_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,7 +172,7 @@ def exception_log_job(spark: SparkSession, base_dir: str, batch_id: str = "manua
     """Append this batch's exceptions to the log (a rerun replaces them); return them."""
     path = log_path or f"{shared_dir(spark)}/welltide/exception_log"
     rows = exception_log_rows(spark, WellData(spark, base_dir, batch_id), batch_id)
-    write_batch(rows, path)
+    write_batch(rows, path, batch_id)
     return read_batch(spark, path, EXCEPTION_LOG_SCHEMA, batch_id).select(
         "batch_id", "logged_at", "module", "well_id", "exception_type", "severity", "message")
 
@@ -166,7 +193,7 @@ def table_audit_job(spark: SparkSession, base_dir: str, batch_id: str = "manual"
     """Row counts of the inputs and staged tables, kept per batch in a run history."""
     path = history_path or f"{shared_dir(spark)}/welltide/table_audit"
     counts = reports.table_counts(batch_id, audit_frames(WellData(spark, base_dir, batch_id)))
-    write_batch(counts, path)
+    write_batch(counts, path, batch_id)
     return read_batch(spark, path, AUDIT_SCHEMA, batch_id).select("batch_id", "table_name", "row_count")
 
 
@@ -244,21 +271,18 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
     w = WellData(spark, base_dir, batch_id=batch_id, as_of=as_of, allow_missing=True)
     history: list[tuple] = []
     try:
-        write_batch(exception_log_rows(spark, w, batch_id), f"{out}/exception_log")
+        write_batch(exception_log_rows(spark, w, batch_id), f"{out}/exception_log", batch_id)
         for name, build, part in published_tables(w):
             path = f"{out}/{name}"
             # The row count is observed while the table is written: no second pass.
             rows = Observation(name)
             table = build()
-            writer = table.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
-            if part:
-                writer = writer.partitionBy(part)
-            writer.parquet(path)
+            replace_table(table.observe(rows, F.count(F.lit(1)).alias("n")), path, part)
             count = int(rows.get["n"])
             if part and count == 0:
                 # An empty partitioned table leaves no file that carries its
                 # schema; written whole, it keeps one empty file with it.
-                table.write.mode("overwrite").parquet(path)
+                replace_table(table, path)
             written = spark.read.schema(table.schema).parquet(path)
             if name == "stage_scada":
                 w.__dict__["readings"] = written.drop("ingest_ts")
@@ -275,7 +299,7 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
         finished = _now()
         hist = spark.createDataFrame([(n, c, s, finished, batch_id) for n, c, s in history],
                                      RUN_HISTORY_SCHEMA)
-        write_batch(hist, f"{out}/run_history")
+        write_batch(hist, f"{out}/run_history", batch_id)
         if w.feeds.missing:
             log.warning("batch %s ran without feeds: %s", batch_id, w.feeds.missing)
     rows = [(batch_id, n, c, s) for n, c, s in history if n not in _NOT_REPORTED]

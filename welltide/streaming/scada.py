@@ -1,20 +1,12 @@
 """The daily telemetry fact maintained from readings as they arrive (Structured Streaming).
 
-Readings are parsed as in staging. A reading is late when it arrives (its
-``ingest_ts``) more than 48 hours after its own timestamp; late readings go
-to a side table and never enter the fact. Redeliveries carry the same
-``load_seq`` and the same arrival time, so they are dropped within the
-arrival-time watermark and the dedupe state stays bounded.
-
-Each micro-batch is reduced to partial aggregates per well-day (sum and count
-of each numeric tag, latest text of each text tag with its time). Partials of
-batch N are written to ``partials/batch=N`` with overwrite, and late rows to
-``late/batch=N``, so a batch replayed after a restart replaces its own output
-instead of adding it twice. The fact is the combination of all partials: a
-mean is the total of sums over the total of counts, the latest text the one
-with the greatest (time, load_seq). That combination does not depend on how
-readings were split into batches, so the fact after the last reading equals
-the batch fact over the on-time readings.
+Readings are parsed as in staging. A reading is late when it arrives (its ``ingest_ts``) more than
+48 hours after its own timestamp; late readings go to a side table and never enter the fact.
+
+Each micro-batch adds its on-time readings to ``received``, by reading date and batch, and then
+recomputes the fact for the dates it touched from all readings received for them. So files may be
+read in any order, redelivered readings count once however late they repeat, and no stream state
+grows with time. A batch replayed after a restart replaces its own readings and gives the same fact.
 """
 
 from __future__ import annotations
@@ -23,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from welltide.functions.numeric import snap
 from welltide.plans.staging import parse_readings
-from welltide.plans.telemetry import NUMERIC_TAGS, TEXT_TAGS, with_scores
+from welltide.plans.telemetry import NUMERIC_TAGS, TEXT_TAGS, scada_daily
 
-LATE_AFTER = "48 hours"
 LATE_AFTER_SECONDS = 48 * 3600
 
 
@@ -38,43 +28,23 @@ def classify_readings(readings: DataFrame) -> DataFrame:
     return parsed.withColumn("is_late", late)
 
 
-def partial_aggregates(rows: DataFrame) -> DataFrame:
-    """One row per well-day of on-time readings: sums, counts and latest texts."""
-    tag = F.col("tag_name")
-    known = rows.filter(tag.isin(NUMERIC_TAGS + TEXT_TAGS))
-    aggs = []
-    for t in NUMERIC_TAGS:
-        v = F.when(tag == t, F.col("value_num"))
-        aggs += [F.sum(v).alias(f"{t}__sum"), F.count(v).alias(f"{t}__n")]
-    for t in TEXT_TAGS:
-        has = (tag == t) & F.col("value_text").isNotNull()
-        aggs.append(F.max_by(F.when(has, F.struct(F.col("ts"), F.col("load_seq"), F.col("value_text"))),
-                             F.when(has, F.struct("ts", "load_seq"))).alias(f"{t}__last"))
-    return known.groupBy("well_id", "date").agg(*aggs)
-
-
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """The daily fact from partial aggregates of any number of batches."""
-    aggs = []
-    for t in NUMERIC_TAGS:
-        total, n = F.sum(f"{t}__sum"), F.sum(f"{t}__n")
-        aggs.append(snap(F.when(n > 0, total / n)).alias(t))
-    for t in TEXT_TAGS:
-        last = F.col(f"{t}__last")
-        aggs.append(F.max_by(last.getField("value_text"),
-                             F.struct(last.getField("ts"), last.getField("load_seq"))).alias(t))
-    daily = partials.groupBy("well_id", "date").agg(*aggs)
-    return with_scores(daily).select("well_id", "date", *NUMERIC_TAGS, *TEXT_TAGS,
-                                     "deterioration_score", "pre_failure_flag")
+def _replace_parts(df: DataFrame, path: str, *parts: str) -> None:
+    """Replace the partitions that ``df`` has rows for, keep the others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = batch.persist()
         late = rows.filter("is_late").select("load_seq", "well_id", "ts", "tag_name", "value_raw", "ingest_ts")
         late.write.mode("overwrite").parquet(f"{out_dir}/late/batch={batch_id}")
-        partial_aggregates(rows.filter(~F.col("is_late"))).write.mode("overwrite").parquet(
-            f"{out_dir}/partials/batch={batch_id}")
+        on_time = rows.filter(~F.col("is_late")).drop("is_late", "ingest_ts").withColumn("batch", F.lit(batch_id))
+        _replace_parts(on_time, f"{out_dir}/received", "date", "batch")
+        received = spark.read.schema(on_time.schema).parquet(f"{out_dir}/received")
+        touched = received.join(on_time.select("date").distinct(), "date", "left_semi")
+        daily = scada_daily(touched.drop("batch").dropDuplicates(["load_seq"]))
+        _replace_parts(daily, f"{out_dir}/fact", "date")
         rows.unpersist()
     return write
 
@@ -88,11 +58,6 @@ def start_scada_daily_stream(readings_stream: DataFrame, out_dir: str, checkpoin
     same ``checkpoint_dir`` resumes after the last committed batch.
     """
     rows = classify_readings(readings_stream)
-    # Watermarks need a zoned timestamp; arrival times carry no zone, so they
-    # are read in the session zone for this purpose only.
-    rows = rows.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-    rows = (rows.withWatermark("_arrival", LATE_AFTER).dropDuplicatesWithinWatermark(["load_seq"])
-            .drop("_arrival"))
     writer = (rows.writeStream.foreachBatch(_write_batch(out_dir.rstrip("/")))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
@@ -104,10 +69,12 @@ def start_scada_daily_stream(readings_stream: DataFrame, out_dir: str, checkpoin
 
 def scada_daily_from_stream(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current daily fact maintained by the stream."""
-    partials = spark.read.parquet(f"{out_dir.rstrip('/')}/partials")
-    return combine_partials(partials.drop("batch"))
+    columns = [f"{c} double" for c in NUMERIC_TAGS] + [f"{c} string" for c in TEXT_TAGS]
+    schema = ", ".join(["well_id string", "date date", *columns, "deterioration_score double", "pre_failure_flag boolean"])
+    names = [c.split()[0] for c in schema.split(", ")]
+    return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/fact").select(*names)
 
 
 def late_readings(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Readings set aside as late, with the batch that saw them."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/late")
+    """Readings set aside as late, each once, with a batch that saw them."""
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/late").dropDuplicates(["load_seq"])
