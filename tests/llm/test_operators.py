@@ -85,6 +85,15 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
 
 
+def classes_by_brute_force(texts):
+    """Smallest id that a chain of texts with a Jaccard similarity of 0.8 reaches, for each text."""
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts}
+    label = {i: i for i in sets}
+    for _ in sets:
+        label = {i: min(label[j] for j in sets if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])) for i in sets}
+    return label
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw, texts = random.Random(3), []
     for family in range(6):
@@ -94,18 +103,27 @@ def test_near_duplicates_match_brute_force(spark):
             for _ in range(copy % 5):
                 own[draw.randrange(len(own))] = f"edit{draw.random()}".replace(".", "")
             texts.append((len(texts), " ".join(own)))
-    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts}
-    label = {i: i for i in sets}
-    for _ in sets:
-        label = {i: min(label[j] for j in sets if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])) for i in sets}
+    label = classes_by_brute_force(texts)
     rows = near_duplicates(frame(spark, texts + ODD)).collect()
     found = {r.doc_id: r.class_id for r in rows}
-    assert {i: found[i] for i in sets} == label
+    assert {i: found[i] for i in label} == label
     assert len(rows) == len(texts) + len(ODD)
     assert found[901] == 900 and found[903] == 903
     assert all(r.kept == (r.doc_id == r.class_id) for r in rows)
 
 
+def test_near_duplicates_around_a_common_passage(spark):
+    common, texts = prose(1, 110), []
+    for k in range(60):
+        own = prose(1000 + k, 30)
+        texts.append((len(texts), " ".join(common + own)))
+        if k % 6 == 0:
+            texts.append((len(texts), " ".join(common + own[:12] + ["edited"] + own[13:])))
+    label = classes_by_brute_force(texts)
+    assert len(set(label.values())) == 60
+    assert {r.doc_id: r.class_id for r in near_duplicates(frame(spark, texts)).collect()} == label
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
