@@ -2,8 +2,8 @@
 
 A filter is a direction made of one random direction per block of coordinates (a product code), and
 a vector passes the filters it points to most closely. Because a filter's score is a sum over
-blocks, all exceeding filters are listed from the blocks' scores without trying every filter.
-Vectors that pass a common filter are compared exactly.
+blocks, all exceeding filters are listed block by block without trying every filter. The best one is
+the vector's home. Vectors meet in a filter that is the home of either, and are compared exactly.
 """
 
 from __future__ import annotations
@@ -13,52 +13,64 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from welltide.llm.shared import Scratch, components
 
 SIMILARITY = 0.98
 BLOCKS = 4
-#: How far below its best filter's score a vector still passes a filter.
-MARGIN = 0.2
-#: Angle between a class of near-equal vectors and its leader, at most.
-RADIUS = 0.05
+#: Vectors of one filter that are compared in one piece; more are dealt into pieces.
+PIECE = 1024
 
 
 @cache
 def code_words(size: int, per_block: int) -> tuple[np.ndarray, ...]:
-    """Random unit directions for each block of `size` coordinates."""
+    """Random unit directions for each block of coordinates, as columns over all `size` coordinates.
+
+    The blocks are taken after a random rotation, so that no vector is zero in a whole block.
+    """
     random = np.random.default_rng(size)
-    parts = [random.normal(size=(per_block, len(x))) for x in np.array_split(np.arange(size), BLOCKS)]
-    return tuple(x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12) for x in parts)
-
-
-def _close(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of every score within the margin of its row's best."""
-    return np.nonzero(scores >= scores.max(axis=1, keepdims=True) - MARGIN)
-
-
-def passed_filters(vectors: np.ndarray, per_block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, filter and score of every filter within the margin of the row's best, by list decoding."""
-    blocks = np.array_split(vectors, BLOCKS, axis=1)
-    score = [x @ words.T for x, words in zip(blocks, code_words(vectors.shape[1], per_block), strict=True)]
-    rows = len(vectors)
-    halves = [(a[:, :, None] + b[:, None, :]).reshape(rows, -1) for a, b in (score[:2], score[2:])]
-    (left_row, left), (right_row, right) = map(_close, halves)
-    counts = np.bincount(right_row, minlength=rows)
-    repeat = counts[left_row]
-    first = (np.cumsum(counts) - counts)[left_row]
-    pair = np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat - first, repeat)
-    row, left = np.repeat(left_row, repeat), np.repeat(left, repeat)
-    right = right[pair]
-    total = halves[0][row, left] + halves[1][row, right]
-    best = halves[0].max(axis=1) + halves[1].max(axis=1)
-    keep = total >= best[row] - MARGIN
-    return row[keep], (left * per_block**2 + right)[keep], total[keep]
-
-
-def _filters(per_block: int):
+    rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
+    words = []
+    for block in np.array_split(np.arange(size), min(BLOCKS, size)):
+        directions = random.normal(size=(per_block, len(block)))
+        directions = np.unique(directions / np.linalg.norm(directions, axis=1, keepdims=True), axis=0)
+        words.append(rotation[:, block] @ directions.T)
+    return tuple(words)
+
+
+def margin(size: int, similarity: float) -> float:
+    """How far below its best filter's score a vector still passes a filter: four times the usual
+    difference between the scores that two vectors at the limit of similarity have in one filter."""
+    return 4 * float(np.sqrt((2 - 2 * similarity) / size))
+
+
+def passed_filters(vectors: np.ndarray, per_block: int, most: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, filter and distance to the row's best score, for every filter at most `most` below it."""
+    row = np.arange(len(vectors))
+    code, below = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+    for words in code_words(vectors.shape[1], per_block):
+        score = vectors @ words
+        lack = score.max(axis=1, keepdims=True) - score
+        owner, word = np.nonzero(lack <= most)
+        counts = np.bincount(owner, minlength=len(vectors))
+        first, repeat = np.cumsum(counts) - counts, counts[row]
+        word = word[np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat - first[row], repeat)]
+        row, code, below = (np.repeat(x, repeat) for x in (row, code, below))
+        code, below = code * per_block + word, below + lack[row, word]
+        row, code, below = (x[below <= most] for x in (row, code, below))
+    return row, code, below
+
+
+def _units(column: pa.Array) -> np.ndarray:
+    """Vectors of equal length, scaled to length one in double precision."""
+    vectors = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _filters(per_block: int, similarity: float):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["size"].to_numpy()
@@ -66,23 +78,45 @@ def _filters(per_block: int):
                 group = batch.filter(pa.array(lengths == size))
                 for start in range(0, group.num_rows, 1024):
                     part = group.slice(start, 1024)
-                    vectors = part["unit"].flatten().to_numpy().reshape(part.num_rows, size)
-                    row, code, score = passed_filters(vectors, per_block)
-                    order = np.lexsort((code, -score, row))
+                    row, code, below = passed_filters(_units(part["embedding"]), per_block, margin(size, similarity))
+                    order = np.lexsort((code, below, row))
                     row, code = row[order], code[order]
                     offsets = np.searchsorted(row, np.arange(part.num_rows + 1))
                     lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(code))
-                    yield pa.RecordBatch.from_arrays([part[k] for k in range(4)] + [lists],
-                                                     ["vec_id", "label", "size", "unit", "filters"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(code[offsets[:-1]]), lists],
+                                                     [*part.schema.names, "home", "filters"])
     return emit
 
 
-def _dot(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
-
-
-def _angle(a: str, b: str) -> Column:
-    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _dot(a, b))))
+def _linked(per_block: int, similarity: float):
+    def compare(group: pa.Table) -> pa.Table:
+        """Links among the vectors of one filter: for each vector the copies it links to, and the
+        smallest vector it reaches here. A pair that meets in both its homes counts in the smaller."""
+        ids, part, copies, home = (group[x].to_numpy() for x in ("vec_id", "part", "copies", "home"))
+        units, here = _units(group["embedding"].combine_chunks()), group["filter"][0].as_py()
+        link = units @ units.T >= similarity
+        np.fill_diagonal(link, False)
+        if part.min() != part.max():
+            link &= part[:, None] != part
+        link &= (home == here)[:, None] | (home == here)
+        if link.any() and (home != here).any():
+            homes, own = np.unique(home, return_inverse=True)
+            score, rest = np.zeros((len(ids), len(homes))), homes
+            for words in code_words(units.shape[1], per_block)[::-1]:
+                score += (units @ words)[:, rest % per_block]
+                rest = rest // per_block
+            passes = score >= score[np.arange(len(ids)), own][:, None] - margin(units.shape[1], similarity)
+            elsewhere = passes[:, own] & (home < here) & (home == here)[:, None]
+            link &= ~(elsewhere | elsewhere.T)
+        reach = ids
+        while True:
+            further = np.minimum(reach, np.where(link, reach, np.iinfo(np.int64).max).min(axis=1))
+            if (further == reach).all():
+                break
+            reach = further
+        some = link.any(axis=1)
+        return pa.table({"vec_id": ids[some], "reach": reach[some], "links": (link @ copies)[some]})
+    return compare
 
 
 def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -93,65 +127,50 @@ def near_vectors(embeddings: DataFrame, similarity: float = SIMILARITY) -> DataF
     zero or hold null or non-finite components, and those without a label, link with nothing, nor do
     vectors of different lengths. vec_id must be unique.
 
-    Near-equal vectors first form classes around a leader, narrow enough that all members link.
-    Filters then pair leaders; two classes link wholly, not at all, or, near the limit only, member
-    by member. A group of many copies so costs one comparison per copy.
+    Equal vectors are compared as one. A filter that very many different vectors pass is compared
+    piece by piece, and only counts and reached vectors leave a task, never pairs.
     """
     scratch = Scratch(embeddings.sparkSession, "near_vectors")
-    rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("v"))
-    norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = (rows.where(F.col("label").isNotNull() & finite).withColumn("norm", norm)
-              .where((F.col("norm") > 0) & (F.col("norm") < float("inf")))
-              .select("vec_id", "label", F.size("v").alias("size"), F.transform("v", lambda x: x / F.col("norm")).alias("unit")))
-    # About twenty filters per vector keep buckets small at every size of the table.
-    per_block = int(np.clip((20 * max(1, rows.count())) ** (1 / BLOCKS), 8, 96))
-    kind = embeddings.schema["label"].dataType.simpleString()
-    vectors = scratch.written(usable.mapInArrow(
-        _filters(per_block), f"vec_id long, label {kind}, size int, unit array<double>, filters array<long>"))
-
-    home = ["label", "size", "home"]
-    at_home = vectors.withColumn("home", F.col("filters")[0])
-    leaders = at_home.groupBy(*home).agg(F.min_by(F.struct("vec_id", "unit"), "vec_id").alias("leader"))
-    members = scratch.written(
-        at_home.join(leaders, home).withColumn("leader_unit", F.col("leader.unit"))
-        .select("vec_id", "unit", F.when(_angle("unit", "leader_unit") <= RADIUS, F.col("leader.vec_id"))
-                .otherwise(F.col("vec_id")).alias("leader")))
-    sizes = members.groupBy("leader").agg(F.count("*").alias("n"))
-    classes = scratch.written(vectors.join(sizes, F.col("vec_id") == F.col("leader")).drop("vec_id"))
-
-    passing = classes.select("leader", "label", "size", F.explode("filters").alias("filter"))
-    pairs = (passing.withColumnRenamed("leader", "a").join(passing.withColumnRenamed("leader", "b"), ["label", "size", "filter"])
-             .where("a < b").select("a", "b").distinct())
-    side = classes.select("leader", "n", "unit")
-    limit = float(np.arccos(similarity))
-    spread = sum(F.when(F.col(n) > 1, RADIUS).otherwise(0.0) for n in ("n_a", "n_b"))
-    near = scratch.written(
-        pairs.join(side.toDF("a", "n_a", "unit_a"), "a").join(side.toDF("b", "n_b", "unit_b"), "b")
-        .withColumn("angle", _angle("unit_a", "unit_b")).withColumn("spread", spread)
-        .where(F.col("angle") - F.col("spread") <= limit + 1e-9)
-        .select("a", "b", "n_a", "n_b", (F.when(F.col("spread") == 0, _dot("unit_a", "unit_b") >= similarity)
-                                         .otherwise(F.col("angle") + F.col("spread") < limit - 1e-9)).alias("whole"),
-                (F.col("spread") > 0).alias("wide")))
-    whole = near.where("whole")
-    by_class = (whole.select(F.col("a").alias("leader"), F.col("n_b").alias("n"))
-                .unionByName(whole.select(F.col("b").alias("leader"), F.col("n_a").alias("n")))
-                .unionByName(sizes.select("leader", (F.col("n") - 1).alias("n"))).groupBy("leader").agg(F.sum("n").alias("links")))
-    one_by_one = scratch.written(
-        near.where("not whole and wide").select("a", "b")
-        .join(members.select(F.col("leader").alias("a"), F.col("vec_id").alias("va"), F.col("unit").alias("unit_a")), "a")
-        .join(members.select(F.col("leader").alias("b"), F.col("vec_id").alias("vb"), F.col("unit").alias("unit_b")), "b")
-        .where(_dot("unit_a", "unit_b") >= similarity).select("a", "b", "va", "vb"))
-    by_vector = (one_by_one.select(F.explode(F.array("va", "vb")).alias("vec_id"))
-                 .groupBy("vec_id").agg(F.count("*").alias("more")))
-    joined = components(whole.select("a", "b").unionByName(one_by_one.select("a", "b")), scratch)
-    # A class's leader has its smallest id, so the smallest leader is the component's smallest vector.
-    linked = (members.select("vec_id", "leader").join(by_class, "leader").join(by_vector, "vec_id", "left")
-              .join(joined, F.col("leader") == F.col("node"), "left")
-              .select("vec_id", (F.col("links") + F.coalesce("more", F.lit(0))).alias("n_links"),
-                      F.coalesce("component", "leader").alias("component_id")))
+    rows = embeddings.select("vec_id", "label", "embedding")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = (rows.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+              .withColumn("size", F.size("embedding")))
+    same = ["label", "size", "print", "print_2"]
+    prints = usable.select("vec_id", "label", "size", F.xxhash64("embedding").alias("print"), F.hash("embedding").alias("print_2"))
+    firsts = prints.groupBy(*same).agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
+    members = scratch.written(prints.join(firsts, same).select("vec_id", "first", "copies"))
+
+    # With about twenty filters per vector, few vectors meet by chance at any size of the table.
+    per_block = int(np.clip((20 * max(1, members.count())) ** (1 / BLOCKS), 8, 1024))
+    kinds = {x.name: x.dataType.simpleString() for x in rows.schema}
+    vectors = scratch.written(
+        usable.join(members.where("vec_id = first").select("vec_id", "copies"), "vec_id")
+        .select("vec_id", "label", "size", "copies", "embedding")
+        .mapInArrow(_filters(per_block, similarity),
+                    f"vec_id long, label {kinds['label']}, size int, copies long, embedding {kinds['embedding']}, "
+                    "home long, filters array<long>"))
+    place = ["label", "size", "filter"]
+    homes = vectors.select("label", "size", F.col("home").alias("filter")).distinct()
+    passing = scratch.written(vectors.select("vec_id", "label", "size", F.explode("filters").alias("filter"))
+                              .join(homes, place, "left_semi"))
+    pieces = (passing.groupBy(*place).agg(F.count("*").alias("n")).where("n > 1")
+              .select(*place, F.ceil(F.col("n") / PIECE).cast("int").alias("pieces")))
+    low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
+    found = scratch.written(
+        passing.join(pieces, place)
+        .withColumns({"part": F.pmod(F.xxhash64("vec_id"), "pieces").cast("int"),
+                      "other": F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))})
+        .join(vectors.select("vec_id", "copies", "home", "embedding"), "vec_id")
+        .select(*place, low, high, "part", "vec_id", "copies", "home", "embedding")
+        .groupBy(*place, "low", "high").applyInArrow(_linked(per_block, similarity), "vec_id long, reach long, links long"))
+
+    reached = components(found.select(F.col("vec_id").alias("a"), F.col("reach").alias("b")), scratch)
+    links = found.groupBy(F.col("vec_id").alias("first")).agg(F.sum("links").alias("links"))
+    linked = (members.join(links, "first", "left").join(reached, F.col("first") == F.col("node"), "left")
+              .select("vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component", "first").alias("component_id")))
     return scratch.finish(
-            rows.select("vec_id").join(linked, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+        rows.select("vec_id").join(linked, "vec_id", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+                F.coalesce("component_id", "vec_id").alias("component_id"))
+        .withColumn("kept", F.col("vec_id") == F.col("component_id")))
