@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from welltide.functions import (clean_text, fallback_key, is_truthy, liquid_bbl,
+from welltide.functions import (clean_text, fallback_key, is_truthy, liquid_bbl, nan_to_null,
                                 normalize_chem_name, ppm_of_liquid, snap)
 from welltide.operators.dedupe import keep_last
 from welltide.operators.exceptions import exception_rows
 from welltide.operators.fallback import unless_any
 from welltide.operators.windows import asof_backward
+from welltide.plans.staging import line_category_std
 
 STALE_AFTER_DAYS = 30
+NAME_SHARES = 16
 
 
 def _no_tbd(c: Column) -> Column:
@@ -90,9 +92,12 @@ def resolve_names(df: DataFrame, chem_name_map: DataFrame, dim_chem: DataFrame)
     """Add map columns (exact match) and ``resolved_key`` (map key, else dimension key)."""
     m = map_by_exact_name(chem_name_map)
     out = df.join(F.broadcast(m), clean_text(df["chem_name"]) == m["_map_name"], "left").drop("_map_name")
-    dim = dim_chem.select(F.col("normalized_name").alias("_norm"),
-                          F.col("chemical_key").alias("dim_key"))
-    out = out.join(dim, normalize_chem_name(out["chem_name"]) == dim["_norm"], "left").drop("_norm")
+    # A few names cover most lines, so the dimension is repeated and each name's lines are dealt over the copies.
+    dim = dim_chem.select(F.col("normalized_name").alias("_norm"), F.col("chemical_key").alias("dim_key"),
+                          F.explode(F.sequence(F.lit(0), F.lit(NAME_SHARES - 1))).alias("_share"))
+    out = out.withColumn("_share", F.pmod(F.xxhash64("load_seq"), F.lit(NAME_SHARES)).cast("int"))
+    same = (normalize_chem_name(out["chem_name"]) == dim["_norm"]) & (out["_share"] == dim["_share"])
+    out = out.join(dim, same, "left").drop("_norm", "_share")
     return out.withColumn("resolved_key", F.coalesce("map_key", "dim_key"))
 
 
@@ -153,6 +158,14 @@ def unmapped_chemical_rejects(resolved: DataFrame) -> DataFrame:
     )
 
 
+def rejected_rates(resolved: DataFrame) -> DataFrame:
+    """Rate rows that give no target: without a date, or with a product that has no key."""
+    no_date = F.col("date").isNull()
+    return resolved.filter(no_date | F.col("resolved_key").isNull()).select(
+        "load_seq", "well_id", "date", "chem_name", "target_gpd",
+        F.when(no_date, "NO_DATE").otherwise("NO_CHEMICAL_KEY").alias("reason"))
+
+
 def keep_last_chem_targets(staged_rates: DataFrame) -> DataFrame:
     """Last received target per well, day and product name, with its version count."""
     rows = staged_rates.filter(F.col("date").isNotNull() & F.col("chem_name").isNotNull())
@@ -331,6 +344,28 @@ def chem_actual_daily(keyed_lines: DataFrame, fact_production: DataFrame) -> Dat
     )
 
 
+def chem_spend_by_month(chem_invoice_lines: DataFrame, chem_name_map: DataFrame, dim_chem: DataFrame) -> DataFrame:
+    """Chemical spend less credits per month and asset, by chemical and in total.
+
+    Credits often name no product; they then net only in the asset's own row.
+    """
+    lines = chem_invoice_lines.select(
+        "load_seq", F.date_format("date", "yyyy-MM").alias("month_key"),
+        F.coalesce(clean_text("asset"), F.lit("UNKNOWN")).alias("asset"), "chem_name",
+        line_category_std("line_category").alias("category"), nan_to_null("actual_cost").alias("cost"))
+    lines = lines.filter(F.col("month_key").isNotNull() & F.col("category").isin("CHEMICAL", "DISCOUNT")).distinct()
+    per_key = resolve_names(lines, chem_name_map, dim_chem).groupBy("month_key", "asset", "resolved_key").agg(
+        F.sum(F.when(F.col("category") == "CHEMICAL", F.col("cost"))).alias("gross"),
+        F.sum(F.when(F.col("category") == "DISCOUNT", F.col("cost"))).alias("credit"),
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("cost").isNull()).alias("uncosted"))
+    levels = per_key.withColumn("row_level", F.explode(F.array(F.lit("CHEMICAL"), F.lit("ASSET"))))
+    chemical = F.when(F.col("row_level") == "CHEMICAL", F.col("resolved_key")).alias("chemical_key")
+    gross, credit = (F.coalesce(snap(F.sum(c)), F.lit(0.0)) for c in ("gross", "credit"))
+    return levels.groupBy("month_key", "asset", "row_level", chemical).agg(
+        gross.alias("gross_spend"), credit.alias("credits"), snap(gross + credit).alias("net_spend"),
+        F.sum("lines").alias("line_count"), F.sum("uncosted").alias("uncosted_lines"))
+
+
 def chem_actual_daily_v1(keyed_lines: DataFrame) -> DataFrame:
     """Chemical, equipment and discount lines; the last line per key and category."""
     lines = keyed_lines.filter(F.col("line_category_std").isin("CHEMICAL", "EQUIPMENT", "DISCOUNT"))

@@ -43,23 +43,29 @@ def fact_production_daily(daily_production: DataFrame) -> DataFrame:
 def unique_key_guard(daily_production: DataFrame, raise_error: bool = False) -> DataFrame:
     """Staged production keys held by more than one distinct row.
 
-    Logs the total and the first 20 keys; with ``raise_error`` the job fails
-    when any key repeats, so a fact with a broken grain is never published.
+    Warns with the total and the first 20 keys; with ``raise_error`` the job
+    fails when any key repeats, so a fact with a broken grain is never published.
     """
     rows = production_rows(daily_production).filter(F.col("date").isNotNull()).distinct()
     dups = (rows.groupBy("well_id", "date").agg(F.count(F.lit(1)).alias("row_count"))
             .filter(F.col("row_count") > 1))
-    if raise_error or log.isEnabledFor(logging.INFO):
-        first = dups.orderBy("well_id", "date").limit(20).collect()
-        if first:
-            total = dups.count()
-            log.info("duplicate well-day keys: %d; first: %s", total,
-                     [(r.well_id, str(r.date), r.row_count) for r in first])
-            if raise_error:
-                raise ValueError(f"production grain is not unique: {total} repeated well-day keys")
+    first = dups.orderBy("well_id", "date").limit(20).collect()
+    if first:
+        total = dups.count()
+        log.warning("duplicate well-day keys: %d; first: %s", total,
+                    [(r.well_id, str(r.date), r.row_count) for r in first])
+        if raise_error:
+            raise ValueError(f"production grain is not unique: {total} repeated well-day keys")
     return dups
 
 
+def require_unique(table: DataFrame, keys: list[str]) -> None:
+    """Fail if any key repeats, naming a few of those that do."""
+    repeated = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").limit(5).collect()
+    if repeated:
+        raise ValueError(f"{', '.join(keys)} must be unique; repeated: {[tuple(map(str, r)) for r in repeated]}")
+
+
 def fact_failure_event(failure_events: DataFrame) -> DataFrame:
     """Failure events with a readable id (well_install_fail) and run life in days."""
     f = failure_events

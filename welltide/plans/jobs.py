@@ -7,6 +7,8 @@ model say so in their docstring).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from welltide.plans import chemistry as chem
 from welltide.plans import dimensions as dims
 from welltide.plans import facts, features, model, recon, reports, staging, telemetry, validation
 from welltide.plans.context import WellData
+from welltide.plans.runs import replace_table
 from welltide.session import run_dir
 
+log = logging.getLogger(__name__)
+
 _FEED_TABLES = ["well_master", "daily_production", "chem_rate_changes", "chem_invoice_lines",
                 "failure_events", "workover_jobs", "scada_readings"]
 
@@ -24,6 +29,11 @@ def _tables(w: WellData, names=_FEED_TABLES) -> dict[str, DataFrame]:
     return {n: w.raw(n) for n in names}
 
 
+def _set_aside(rows: DataFrame, name: str, path: str | None) -> None:
+    """Write rows that a job reports beside its result, to `path` or a new folder in the shared folder."""
+    replace_table(rows, path or run_dir(rows.sparkSession, name))
+
+
 # ---------------------------------------------------------------- staging
 
 def stage_well_master_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,7 +65,13 @@ def stage_workovers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stage_scada_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return WellData(spark, base_dir).stage_scada
+    """Staged readings; warns with the number of readings dropped for an unreadable time."""
+    w = WellData(spark, base_dir)
+    staged = w.stage_scada
+    dropped = staging.scada_dropped_rows(w.raw("scada_readings")).first().dropped_rows
+    if dropped:
+        log.warning("readings dropped for an unreadable time: %d", dropped)
+    return staged
 
 
 def latest_production_feed_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,8 +109,8 @@ def keep_last_chem_targets_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return chem.keep_last_chem_targets(WellData(spark, base_dir).stage_chemical_rates)
 
 
-def unique_key_guard_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return facts.unique_key_guard(WellData(spark, base_dir).raw("daily_production"))
+def unique_key_guard_job(spark: SparkSession, base_dir: str, raise_error: bool = False) -> DataFrame:
+    return facts.unique_key_guard(WellData(spark, base_dir).raw("daily_production"), raise_error)
 
 
 # ---------------------------------------------------------------- dimensions and facts
@@ -118,7 +134,10 @@ def dim_chemical_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_production_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return WellData(spark, base_dir).fact_production
+    """The production fact, after a check that no well-day repeats."""
+    fact = WellData(spark, base_dir).fact_production
+    facts.require_unique(fact, ["well_id", "date"])
+    return fact
 
 
 def fact_failure_event_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,9 +156,18 @@ def month_close_status_job(spark: SparkSession, base_dir: str, as_of: str = "202
 
 # ---------------------------------------------------------------- chemistry
 
-def map_chemical_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def map_chemical_names_job(spark: SparkSession, base_dir: str, exceptions_path: str | None = None) -> DataFrame:
+    """Rates with chemical keys; writes one warning for every row whose name the map lacks."""
     w = WellData(spark, base_dir)
-    return chem.map_chemical_names(w.stage_chemical_rates, w.raw("chem_name_map"))
+    mapped = chem.map_chemical_names(w.stage_chemical_rates, w.raw("chem_name_map"))
+    _set_aside(chem.unmapped_name_exceptions(mapped), "unmapped_name_exceptions", exceptions_path)
+    return mapped
+
+
+def chem_spend_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly chemical spend less credits, for month close."""
+    w = WellData(spark, base_dir)
+    return chem.chem_spend_by_month(w.raw("chem_invoice_lines"), w.raw("chem_name_map"), w.dim_chemical)
 
 
 def unmapped_chemical_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,8 +180,11 @@ def chemical_alias_resolution_job(spark: SparkSession, base_dir: str) -> DataFra
                                           w.raw("chem_name_map"))
 
 
-def chem_target_daily_v1_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return WellData(spark, base_dir).targets_v1
+def chem_target_daily_v1_job(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Targets on change days; writes the rate rows that give no target to a reject table."""
+    w = WellData(spark, base_dir)
+    _set_aside(chem.rejected_rates(w.resolved_rates), "rejected_rates", rejects_path)
+    return w.targets_v1
 
 
 def same_day_target_ppm_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -165,8 +196,12 @@ def chem_target_asof_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return WellData(spark, base_dir).target_asof.drop("oil_bbl", "water_bbl")
 
 
-def chem_program_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return WellData(spark, base_dir).program_days
+def chem_program_daily_job(spark: SparkSession, base_dir: str, horizon_start: str = "2023-01-01",
+                           horizon_end: str = "2024-12-31", exceptions_path: str | None = None) -> DataFrame:
+    """Program days within the horizon; writes one warning for every program that ends before it starts."""
+    w = WellData(spark, base_dir, horizon_start=horizon_start, horizon_end=horizon_end)
+    _set_aside(chem.program_exceptions(w.raw("chem_programs")), "program_exceptions", exceptions_path)
+    return w.program_days
 
 
 def expected_chem_daily_v1_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,11 +267,20 @@ def scada_tag_mapping_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def esp_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return telemetry.esp_daily_summary(WellData(spark, base_dir).tag_mapping)
+    w = WellData(spark, base_dir)
+    readings = telemetry.readings_read_as(w.readings, w.raw("tag_catalog"), "ESP")
+    return telemetry.wells_of_type(telemetry.esp_daily_summary(readings), w.lift_types, "ESP")
 
 
 def rod_pump_daily_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return telemetry.rod_pump_daily_summary(WellData(spark, base_dir).tag_mapping)
+    w = WellData(spark, base_dir)
+    readings = telemetry.readings_read_as(w.readings, w.raw("tag_catalog"), "ROD_PUMP")
+    return telemetry.wells_of_type(telemetry.rod_pump_daily_summary(readings), w.lift_types, "ROD_PUMP")
+
+
+def scada_alarm_episodes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per unbroken alarm instead of one per reading."""
+    return telemetry.scada_alarm_episodes(WellData(spark, base_dir).tag_mapping)
 
 
 def surveillance_flags_job(spark: SparkSession, base_dir: str) -> DataFrame:

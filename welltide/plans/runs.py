@@ -284,6 +284,8 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
                 # schema; written whole, it keeps one empty file with it.
                 replace_table(table, path)
             written = spark.read.schema(table.schema).parquet(path)
+            if name == "fact_production_daily":
+                facts.require_unique(written, KEYS)
             if name == "stage_scada":
                 w.__dict__["readings"] = written.drop("ingest_ts")
             if name in _REUSED:

@@ -79,7 +79,8 @@ def stage_production(daily_production: DataFrame) -> DataFrame:
     cols = ["well_name", "asset", "route", "oil_bbl", "gas_mcf", "water_bbl", "gfflap"]
     merged = rows.groupBy("well_id", "date").agg(
         *[first_non_null_by_rank(c, rank).alias(c) for c in cols],
-        F.count_distinct("load_seq").alias("source_rows"))
+        # A well-day has a few arrivals only; a set of them needs no second shuffle, as a distinct count does.
+        F.size(F.collect_set("load_seq")).cast("long").alias("source_rows"))
     return merged.select("well_id", "date", "well_name", "asset", "route", "oil_bbl",
                          "gas_mcf", "water_bbl", "gfflap", "source_rows")
 

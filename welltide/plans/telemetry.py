@@ -8,7 +8,7 @@ partial aggregates map-side, so a hot well never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from welltide.functions.numeric import round_half_even, snap
@@ -73,6 +73,50 @@ def scada_tag_mapping(staged_scada: DataFrame, lift_types: DataFrame, tag_catalo
                     "value_num", "value_text", "low_threshold", "high_threshold")
 
 
+def readings_read_as(staged_scada: DataFrame, tag_catalog: DataFrame, lift_type: str) -> DataFrame:
+    """Readings with the metrics their tags stand for on wells of one lift type, whatever the well's own is."""
+    cat = (tag_catalog.filter(F.col("lift_type") == lift_type)
+           .select(F.trim("tag_name").alias("tag_name"), "lift_type", "metric_name"))
+    return staged_scada.join(F.broadcast(cat), "tag_name")
+
+
+def wells_of_type(daily: DataFrame, lift_types: DataFrame, lift_type: str) -> DataFrame:
+    """Daily rows of the wells of one lift type.
+
+    Picking wells after the aggregation keeps single readings out of the join on the well, where one
+    well polled far more than others would fill one task.
+    """
+    return daily.join(lift_types.filter(F.col("lift_type") == lift_type).select("well_id"), "well_id", "left_semi")
+
+
+def scada_alarm_episodes(mapped: DataFrame) -> DataFrame:
+    """Unbroken runs of readings out of limits on one side, per well and metric.
+
+    Runs are found day by day and joined where they continue on the next day that has readings, so no
+    task sorts all readings of a well.
+    """
+    series, moment = ["well_id", "metric_name"], F.struct("ts", "load_seq")
+    v = F.col("value_num")
+    side = F.when(v < F.col("low_threshold"), "LOW").when(v > F.col("high_threshold"), "HIGH").otherwise("WITHIN")
+    readings = mapped.filter(F.col("metric_name").isNotNull() & v.isNotNull()).select(
+        *series, "date", moment.alias("first"), moment.alias("last"), v.alias("low"), v.alias("high"),
+        F.lit(1).cast("long").alias("n"), side.alias("side"))
+
+    def runs(rows: DataFrame, within: list[str]) -> DataFrame:
+        order = Window.partitionBy(*within).orderBy("first")
+        turn = F.coalesce(F.lag("side").over(order) != F.col("side"), F.lit(True)).cast("int")
+        return (rows.withColumn("turn", turn).withColumn("run", F.sum("turn").over(order))
+                .groupBy(*within, "run", "side").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                                     F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n")))
+
+    whole = runs(runs(readings, [*series, "date"]).drop("run"), series)
+    newest = F.max("run").over(Window.partitionBy(*series))
+    return (whole.withColumn("is_open", F.col("run") == newest).filter(F.col("side") != "WITHIN")
+            .select(F.col("first.load_seq").alias("first_load_seq"), *series, F.col("side").alias("breach_side"),
+                    F.col("first.ts").alias("start_ts"), F.col("last.ts").alias("end_ts"), F.col("n").alias("reading_count"),
+                    F.when(F.col("side") == "LOW", F.col("low")).otherwise(F.col("high")).alias("worst_value"), "is_open"))
+
+
 def _metric(name: str) -> Column:
     return F.col("metric_name") == name
 
