@@ -157,6 +157,28 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(cut[i] == t for i, t in [*texts, *ODD[:5]] if i not in (5, 7))
 
 
+def test_repeated_passages_with_inserted_and_deleted_words(spark):
+    texts, expected = [], []
+    for i in range(0, 60, 3):
+        passage, new = prose(5000 + i, 80), prose(6000 + i, 8)
+        longer = prose(7000 + i, 147)
+        copies = [passage + longer, passage[:40] + new + passage[40:],
+                  longer[:49] + new[:5] + longer[49:98] + new[3:] + longer[98:]]
+        texts += [(i + k, " ".join(prose(8000 + i + k, 60) + copy + prose(9000 + i + k, 60))) for k, copy in enumerate(copies)]
+        expected += [(i + 1, 60, 148, i), (i + 2, 60, 217, i)]
+    backwards = [(100 - i, t) for i, t in texts]
+    for rows, spans in ((texts, expected), (backwards, None)):
+        found = sorted((r.doc_id, r.start, r.end, r.first_doc_id) for r in repeated_passages(frame(spark, rows)).collect())
+        assert found == spans if spans else {100 - r[0] for r in found} == {i for i in range(0, 60, 3)}
+
+
+def test_scattered_words_are_no_passage(spark):
+    base = prose(40, 200)
+    pieces = base[:25] + base[50:75]
+    texts = [(0, " ".join(base)), (1, " ".join(prose(41, 60) + pieces + prose(42, 60)))]
+    assert repeated_passages(frame(spark, texts)).count() == 0
+
+
 def test_decontamination_tolerates_substitutions(spark):
     items = [(i, " ".join(prose(300 + i, 30))) for i in range(5)] + [(8, None), (9, "too short")]
     leaked = prose(301, 30)
