@@ -191,6 +191,16 @@ def test_decontamination_tolerates_substitutions(spark):
     assert contaminated(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_of_short_items_with_one_changed_word(spark):
+    item, long = prose(310, 20), prose(311, 60)
+    texts = [(k, " ".join(prose(320 + k, 30) + item[:k] + ["swapped"] + item[k + 1:] + prose(350 + k, 30))) for k in range(20)]
+    texts.append((20, " ".join(long[:7] + prose(312, 11) + long[18:45] + prose(313, 30))))
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, " ".join(long))], "item_id long, text string")
+    found = {r.doc_id: (r.item_id, r.start, r.words) for r in contaminated(frame(spark, texts), benchmark).collect()}
+    assert {k: found[k] for k in range(20)} == {k: (0, 30, 20) for k in range(20)}
+    assert found[20][:2] == (1, 0) and found[20][2] >= 27
+
+
 def test_cuts_match_brute_force():
     draw = random.Random(9)
     for _ in range(40):

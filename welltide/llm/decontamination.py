@@ -79,10 +79,10 @@ def overlap(a: np.ndarray, at_a: int, b: np.ndarray, at_b: int, similarity: floa
     low, high = min(at_a, at_b), min(len(a) - at_a, len(b) - at_b)
     equal = a[at_a - low:at_a + high] == b[at_b - low:at_b + high]
     score = np.concatenate([[0.0], np.cumsum(equal - similarity)])
-    best_start = np.minimum.accumulate(score[:low + 1])
-    first, last = int(np.argmin(score[:low + 1])), 0
-    last = low + int(np.flatnonzero(score[low:] >= best_start[-1] - 1e-9)[-1])
-    return last - first
+    # The earliest start for an end is the first one whose score is no higher than the end's.
+    lowest = np.minimum.accumulate(score[:low + 1])
+    first = np.searchsorted(-lowest, -score[low:] - 1e-9)
+    return int(np.max(np.where(first <= low, np.arange(low, low + high + 1) - first, 0)))
 
 
 def _compare(least: int, similarity: float):
@@ -117,10 +117,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, overlap_words: int = OVE
     seeds = items.select("seed").distinct().limit(FILTER_HASHES + 1).toArrow()["seed"].to_numpy()
     known = seeds.view(np.uint64) if len(seeds) <= FILTER_HASHES else None
     hits = docs.select("doc_id", "text").mapInArrow(_hits(known), _HIT)
-    # One hit per item and alignment is enough: all hits of an alignment see the same stretch.
-    placed = (hits.join(items, "seed").withColumn("start", F.col("at") - F.col("item_at"))
-              .withColumn("near", F.floor(F.col("item_at") / F.lit(REACH // 2)))
-              .dropDuplicates(["id", "item_id", "start", "near"]))
+    # Every hit is compared: hits of one alignment can lie in different stretches.
+    placed = hits.join(items, "seed").withColumn("start", F.col("at") - F.col("item_at"))
     return (placed.select("id", "item_id", "start", "before", "around", "item_before", "item_around", "item_size")
             .mapInArrow(_compare(overlap_words, similarity), "doc_id long, item_id long, start int, words long")
             .groupBy("doc_id", "item_id").agg(F.min_by("start", F.struct(-F.col("words"), "start")).alias("start"),
