@@ -172,6 +172,14 @@ def test_repeated_passages_with_inserted_and_deleted_words(spark):
         assert found == spans if spans else {100 - r[0] for r in found} == {i for i in range(0, 60, 3)}
 
 
+def test_repeated_passages_around_a_very_common_text(spark):
+    common = prose(60, 45)
+    texts = [(i, " ".join(prose(10_000 + i, 60) + common + prose(11_000 + i % 60, 15) + prose(12_000 + i, 60))) for i in range(120)]
+    found = repeated_passages(frame(spark, texts)).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(i, i - 60) for i in range(60, 120)]
+    assert all(r.end - r.start >= 60 for r in found)
+
+
 def test_scattered_words_are_no_passage(spark):
     base = prose(40, 200)
     pieces = base[:25] + base[50:75]
