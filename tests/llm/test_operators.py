@@ -227,7 +227,8 @@ def test_packing_gives_back_every_token(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = [(i, ". ".join(prose(i, 30 * i + 1))) for i in range(40)] + ODD + [(7, "again"), (950, "<|endoftext|> it's 10")]
+    texts = [(i, ". ".join(prose(i, 30 * i + 1))) for i in range(40)] + ODD + [(7, "again"), (950, "<|endoftext|> it's 10"),
+                                                                                    (951, "a \n <|endoftext|><|endoftext|>  b")]
     pieces = pack_documents(frame(spark, texts)).toPandas()
     for i, text in texts:
         if i == 7:
@@ -235,7 +236,7 @@ def test_packing_gives_back_every_token(spark):
         own = pieces[pieces.doc_id == i].sort_values("start")
         ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
         expected = tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert ids == [*expected, 1] or "<|endoftext|>" in (text or "") and ids[-1] == 1
+        assert ids == [*expected, 1]
         assert own.start.tolist() == (own.length.cumsum() - own.length).tolist()
     sequences = pieces.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
     for _, rows in sequences:

@@ -25,6 +25,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's authors split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Marks that are one token wherever a text has them.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 def _vocabulary(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
@@ -81,7 +84,7 @@ def _pack(ranks: bytes, most: int):
         import tiktoken
 
         vocabulary = _vocabulary(ranks)
-        encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens=SPECIAL)
         ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, rank in vocabulary.items():
             ends_sentence[rank] = token.rstrip(b" ")[-1:] in (b".", b"!", b"?", b"\n")
@@ -117,7 +120,7 @@ def _pack(ranks: bytes, most: int):
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids.append(doc_id.as_py())
-                tokens.append(np.append(encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype(np.int64),
+                tokens.append(np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype(np.int64),
                                         END_OF_DOCUMENT))
                 held += len(tokens[-1])
                 if held >= STREAM_TOKENS:
