@@ -10,6 +10,7 @@ from welltide.llm.languages import predict_languages, train_languages
 from welltide.llm.near_duplicates import near_duplicates
 from welltide.llm.near_vectors import near_vectors
 from welltide.llm.packing import pack_documents
+from welltide.llm.pieces import decode_pieces, encode_pieces
 from welltide.llm.quality import GOOD_AT, score_quality, train_quality
 from welltide.llm.repeated_passages import repeated_passages
 from welltide.llm.sharding import assign_shards
@@ -77,3 +78,11 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
 def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL."""
     return filter_urls(_table(spark, folder, "pages"))
+
+
+def pieces_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and checksum of every document's subword ids, and a checksum of the text decoded from them."""
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return decode_pieces(encode_pieces(_table(spark, folder, "documents"))).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
