@@ -13,9 +13,40 @@ from welltide.llm.packing import pack_documents
 from welltide.llm.pieces import decode_pieces, encode_pieces
 from welltide.llm.quality import GOOD_AT, score_quality, train_quality
 from welltide.llm.repeated_passages import repeated_passages
+from welltide.llm.search import ranked_search
 from welltide.llm.sharding import assign_shards
 from welltide.llm.url_filter import filter_urls
 
+#: Reference SQL for DuckDB: the same ranking by plain counting of terms.
+RANKED_SEARCH_SQL = r"""
+WITH doc_terms AS (
+    SELECT doc_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                             '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM documents
+), item_terms AS (
+    SELECT item_id, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM benchmark
+), sizes AS (
+    SELECT doc_id, count(*) AS n FROM doc_terms GROUP BY doc_id
+), totals AS (
+    SELECT count(*)::BIGINT AS docs, sum(n)::BIGINT AS terms FROM sizes
+), postings AS (
+    SELECT term, doc_id, count(*) AS tf FROM doc_terms GROUP BY term, doc_id
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * any_value(docs) + 2)::DOUBLE / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, totals GROUP BY term
+), scored AS (
+    SELECT i.item_id, p.doc_id,
+           sum(w.w * ((1000000000 * p.tf) // (1000 * p.tf + 12 * (75 + (25 * s.n * t.docs) // t.terms))))::BIGINT AS score
+    FROM item_terms i JOIN postings p USING (term) JOIN weights w USING (term) JOIN sizes s USING (doc_id), totals t
+    GROUP BY i.item_id, p.doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scored WHERE score > 0
+QUALIFY rank <= 20
+"""
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -86,3 +117,8 @@ def pieces_job(spark: SparkSession, folder: str) -> DataFrame:
     return decode_pieces(encode_pieces(_table(spark, folder, "documents"))).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def ranked_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return ranked_search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
