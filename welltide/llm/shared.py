@@ -33,10 +33,14 @@ class Scratch:
 
     def finish(self, result: DataFrame) -> DataFrame:
         """Write the operator's result, then delete the intermediate tables it was made from."""
-        result = written(result, self.name)
+        return self.finish_all(result)[0]
+
+    def finish_all(self, *results: DataFrame) -> list[DataFrame]:
+        """The same for an operator with several results."""
+        results = [written(result, self.name) for result in results]
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
-        return result
+        return results
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
