@@ -1,7 +1,7 @@
 """Reading the raw feeds and the rule tables."""
 
 from welltide.sources.feeds import (
-    FEEDS, RULE_TABLES, REQUIRED_COLUMNS, Feeds, clean_header, read_csv_feed,
+    FEEDS, RULE_TABLES, REQUIRED_COLUMNS, Feeds, clean_header,
 )
 
-__all__ = ["FEEDS", "RULE_TABLES", "REQUIRED_COLUMNS", "Feeds", "clean_header", "read_csv_feed"]
+__all__ = ["FEEDS", "RULE_TABLES", "REQUIRED_COLUMNS", "Feeds", "clean_header"]

@@ -1,7 +1,7 @@
 """Feed locations, header cleanup and the required columns of each feed.
 
 A feed folder holds one table per feed, as Parquet (``name.parquet``, a file or
-a folder of part files). CSV deliveries are read with :func:`read_csv_feed`,
+a folder of part files). CSV deliveries become such a folder by :mod:`welltide.sources.landing`,
 which applies the same header cleanup so both paths give the same columns.
 """
 
@@ -89,20 +89,6 @@ def _clean_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*cleaned)
 
 
-def read_csv_feed(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV delivery with a header row; values stay text unless a schema is given."""
-    reader = spark.read.option("header", True)
-    df = reader.csv(path)
-    df = _clean_columns(df)
-    if schema:
-        from pyspark.sql import functions as F
-        from pyspark.sql.types import _parse_datatype_string
-        st = _parse_datatype_string(schema)
-        df = df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in df.columns
-                        else F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
-    return df
-
-
 class Feeds:
     """Lazy access to the tables of one feed folder.
 
