@@ -10,7 +10,6 @@ one folder per batch, so rerunning a batch replaces its rows.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 import re
 
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from welltide.plans import dimensions as dims
 from welltide.plans import facts, model, recon, reports, telemetry, validation
 from welltide.plans.context import WellData
+from welltide.plans.model_store import failure_models
 from welltide.session import run_dir, shared_dir
 from welltide.sources.feeds import FEEDS
 
@@ -76,33 +76,47 @@ def training_rows(w: WellData, test_fraction: float = 0.2) -> DataFrame:
     return w.ml_features.join(w.labels, KEYS, "inner").join(split, KEYS, "inner")
 
 
-def _fit(spark: SparkSession, w: WellData, model_path: str):
-    # Write the feature table once; training and scoring both read that copy
-    # instead of recomputing every feature from the raw feeds.
+def written_training_rows(spark: SparkSession, w: WellData) -> DataFrame:
+    """The training rows, written once; scoring reads the same written features instead of
+    recomputing every feature from the raw feeds. They are in order of time, so that a model that
+    draws samples by position is the same on a rerun."""
     w.__dict__["ml_features"] = materialize(spark, w.ml_features, "model_features")
-    rows = materialize(spark, training_rows(w), "training_set")
-    fitted = model.train_failure_model(rows.filter(F.col("split") == "train"), model_path)
+    ordered = training_rows(w).repartitionByRange("date", "well_id").sortWithinPartitions("date", "well_id")
+    return materialize(spark, ordered, "training_set")
+
+
+def _fit(spark: SparkSession, w: WellData, model_path: str, target: str = model.TARGET):
+    rows = written_training_rows(spark, w)
+    fitted = model.train_failure_model(rows.filter(F.col("split") == "train"), model_path, target)
     return rows, fitted
 
 
+def _release_new(spark: SparkSession, w: WellData, target: str = model.TARGET):
+    """Fit a model as a new version and put it in force; returns it and its path."""
+    store = failure_models(spark, w.feeds.base_dir, target)
+    version = store.next_version()
+    _, fitted = _fit(spark, w, store.path(version), target)
+    store.release(version)
+    return fitted, store.path(version)
+
+
 def train_failure_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the 30-day failure model, save it, and return its terms and coefficients."""
-    w = WellData(spark, base_dir)
-    _, fitted = _fit(spark, w, run_dir(spark, "failure_model"))
+    """Fit the 30-day failure model, put it in force for scoring, and return its terms and coefficients."""
+    fitted, _ = _release_new(spark, WellData(spark, base_dir))
     return model.coefficients_frame(spark, fitted)
 
 
-def saved_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> str:
-    """Path of the failure model to use: the given one, else the feed folder's own in the shared
-    folder, which is fitted on first use."""
+def saved_model(spark: SparkSession, base_dir: str, model_path: str | None = None, target: str = model.TARGET,
+                w: WellData | None = None) -> str:
+    """Path of the failure model to use: the given one, else the release in force for the feed folder.
+
+    Where nothing has been released yet, a model is fitted and released first.
+    """
     if model_path:
         return model_path
-    feed = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
-    path = f"{shared_dir(spark)}/welltide/failure_model/{feed}"
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/stages")
-    if not done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done):
-        _fit(spark, WellData(spark, base_dir), path)
-    return path
+    store = failure_models(spark, base_dir, target)
+    version = store.released()
+    return store.path(version) if version else _release_new(spark, w or WellData(spark, base_dir), target)[1]
 
 
 def feature_importance_job(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
@@ -115,7 +129,8 @@ def score_failure_risk_job(spark: SparkSession, base_dir: str, model_path: str |
                            scored_path: str | None = None) -> DataFrame:
     """Score every feature well-day with the saved model; write the scored table and return it."""
     w = WellData(spark, base_dir)
-    scored = model.score_failure_risk(w.ml_features, saved_model(spark, base_dir, model_path), w.well_attributes)
+    path = saved_model(spark, base_dir, model_path, w=w)
+    scored = model.score_failure_risk(w.ml_features, path, w.well_attributes)
     path = scored_path or run_dir(spark, "scored")
     replace_table(scored, path)
     return spark.read.schema(scored.schema).parquet(path)
