@@ -358,3 +358,14 @@ def scada_daily_stream_job(spark: SparkSession, base_dir: str, out_dir: str | No
     stream = feed_stream(spark, base_dir, "scada_readings", max_files_per_trigger)
     start_scada_daily_stream(stream, out, f"{out}/_checkpoint").awaitTermination()
     return scada_daily_from_stream(spark, out)
+
+
+def scada_late_backfill_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the streamed telemetry fact up to date, then fold its late readings in; returns the changed well-days.
+
+    On the same ``out_dir`` a second run finds nothing new and returns no rows.
+    """
+    from welltide.streaming.scada import backfill_late_readings
+    out = out_dir or run_dir(spark, "scada_late_backfill")
+    scada_daily_stream_job(spark, base_dir, out)
+    return backfill_late_readings(spark, out)
