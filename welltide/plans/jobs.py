@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from welltide.plans import chemistry as chem
 from welltide.plans import dimensions as dims
-from welltide.plans import facts, features, model, recon, reports, staging, telemetry, validation
+from welltide.plans import facts, features, model, production, recon, reports, staging, telemetry, validation
 from welltide.plans.context import WellData
 from welltide.plans.runs import replace_table
 from welltide.session import run_dir
@@ -400,3 +400,25 @@ def feed_coverage_by_well_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def failure_classification_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.failure_classification(spark, WellData(spark, base_dir).fact_failures)
+
+
+# ---------------------------------------------------------------- production reports
+
+def production_summary_job(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """Monthly production per route, asset and field; the report is written and returned."""
+    w = WellData(spark, base_dir)
+    report = production.production_summary(w.fact_production, w.well_attributes)
+    path = report_path or run_dir(spark, "production_summary")
+    replace_table(report, path)
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def production_decline_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each well's oil decline and its oil of the next 365 days."""
+    return production.production_decline_forecast(WellData(spark, base_dir).fact_production)
+
+
+def workover_uplift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each workover gained, and at which cost per barrel."""
+    w = WellData(spark, base_dir)
+    return production.workover_uplift(w.fact_workovers, w.fact_production)

@@ -1058,7 +1058,62 @@ WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
     f"SELECT 'manual' AS batch_id, '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count, "
     f"'SUCCESS' AS status" for name, sql in _WAREHOUSE_COUNTS)
 
+PRODUCTION_SUMMARY_SQL = _with(PROD_ROWS, FACT_PRODUCTION, DIM_WELL, WELL_ATTRS) + """,
+placed AS (
+  SELECT strftime(p.date, '%Y-%m') AS month_key, coalesce(a.asset, 'UNKNOWN') AS asset, coalesce(a.route, 'UNKNOWN') AS route, p.*
+  FROM fact_production p LEFT JOIN well_attrs a USING (well_id) WHERE p.date IS NOT NULL),
+levels AS (
+  SELECT month_key, 'ROUTE' AS row_level, asset, route, * EXCLUDE (month_key, asset, route) FROM placed
+  UNION ALL SELECT month_key, 'ASSET', asset, NULL, * EXCLUDE (month_key, asset, route) FROM placed
+  UNION ALL SELECT month_key, 'FIELD', NULL, NULL, * EXCLUDE (month_key, asset, route) FROM placed),
+sums AS (
+  SELECT month_key, row_level, asset, route, count(DISTINCT well_id) AS well_count, count(*) AS reported_days,
+         count(*) FILTER (boe = 0 AND (oil_bbl IS NOT NULL OR gas_mcf IS NOT NULL)) AS down_days,
+         round(coalesce(sum(oil_bbl), 0), 9) AS oil_bbl, round(coalesce(sum(gas_mcf), 0), 9) AS gas_mcf,
+         round(coalesce(sum(water_bbl), 0), 9) AS water_bbl, round(coalesce(sum(boe), 0), 9) AS boe
+  FROM levels GROUP BY ALL)
+SELECT s.*, s.boe / s.reported_days AS boe_per_well_day, round(s.boe - b.boe, 9) AS boe_change
+FROM sums s LEFT JOIN sums b ON b.row_level = s.row_level AND b.asset IS NOT DISTINCT FROM s.asset
+  AND b.route IS NOT DISTINCT FROM s.route
+  AND strptime(b.month_key || '-01', '%Y-%m-%d') = strptime(s.month_key || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH
+"""
+
+PRODUCTION_DECLINE_FORECAST_SQL = _with(PROD_ROWS, FACT_PRODUCTION) + """,
+days AS (
+  SELECT well_id, date, oil_bbl, date - min(date) OVER (PARTITION BY well_id) AS t, ln(oil_bbl) AS y
+  FROM fact_production WHERE oil_bbl > 0 AND date IS NOT NULL),
+means AS (SELECT well_id, avg(t) AS mt, avg(y) AS my FROM days GROUP BY well_id),
+fits AS (
+  SELECT well_id, min(date) AS first_date, max(date) AS last_date, count(*) AS producing_days, max(t) AS last_t, any_value(my) AS my,
+         any_value(mt) AS mt, sum((t - mt) * (y - my)) AS sty, sum((t - mt) * (t - mt)) AS stt,
+         CASE WHEN min(oil_bbl) < max(oil_bbl) THEN sum((y - my) * (y - my)) END AS syy
+  FROM days JOIN means USING (well_id) GROUP BY well_id),
+line AS (SELECT *, CASE WHEN producing_days >= 30 THEN sty / stt END AS b, my - sty / stt * mt AS a FROM fits)
+SELECT well_id, first_date, last_date, producing_days, CASE WHEN b IS NOT NULL THEN exp(a) END AS initial_rate, -b AS decline_per_day,
+       b * sty / syy AS r_squared, list_sum(list_transform(range(1, 366), lambda k: exp(a + b * (last_t + k)))) AS forecast_oil_365
+FROM line
+"""
+
+WORKOVER_UPLIFT_SQL = _with(PROD_ROWS, FACT_PRODUCTION, STAGED_WORKOVERS, FACT_WORKOVERS) + """,
+events AS (SELECT load_seq, workover_event_id, well_id, event_date, work_type, cost FROM fact_workovers WHERE event_date IS NOT NULL),
+sides AS (
+  SELECT e.load_seq, round(avg(p.boe) FILTER (p.date < e.event_date), 9) AS boe_before,
+         round(avg(p.boe) FILTER (p.date > e.event_date), 9) AS boe_after,
+         count(p.date) FILTER (p.date < e.event_date) AS days_before, count(p.date) FILTER (p.date > e.event_date) AS days_after
+  FROM events e LEFT JOIN fact_production p ON p.well_id = e.well_id AND abs(p.date - e.event_date) <= 30 GROUP BY e.load_seq),
+others AS (
+  SELECT e.load_seq, count(*) - 1 AS other_workovers
+  FROM events e JOIN events o ON o.well_id = e.well_id AND abs(o.event_date - e.event_date) <= 30 GROUP BY e.load_seq),
+gains AS (SELECT *, CASE WHEN abs(boe_after - boe_before) < 0.000001 THEN 0 ELSE boe_after - boe_before END AS uplift_boe FROM sides)
+SELECT e.*, g.boe_before, g.boe_after, g.days_before, g.days_after, g.uplift_boe,
+       CASE WHEN g.uplift_boe > 0 THEN e.cost / g.uplift_boe END AS cost_per_boe, o.other_workovers
+FROM events e JOIN gains g USING (load_seq) JOIN others o USING (load_seq)
+"""
+
 REFERENCE_SQL = {
+    "production_summary": PRODUCTION_SUMMARY_SQL,
+    "production_decline_forecast": PRODUCTION_DECLINE_FORECAST_SQL,
+    "workover_uplift": WORKOVER_UPLIFT_SQL,
     "stage_well_master": STAGE_WELL_MASTER_SQL,
     "stage_production": STAGE_PRODUCTION_SQL,
     "stage_chemical_rates": STAGE_CHEMICAL_RATES_SQL,
