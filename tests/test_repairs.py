@@ -88,12 +88,29 @@ def test_first_generation_codes_tell_what_to_act_on(spark):
                                      f"{keys}, expected_rate double, expected_basis string")
     targets = spark.createDataFrame([("w", day, "LOW", 10.0, "WATER"), ("w", day, "FINE", 10.0, "WATER")],
                                     f"{keys}, target_rate double, target_basis string")
-    actual = spark.createDataFrame([("w", day, "LOW", 2.0, 5.0), ("w", day, "FINE", 10.0, 5.0), ("w", day, "EXTRA", 1.0, 5.0),
-                                    ("w", day, None, 1.0, 5.0)], f"{keys}, actual_qty double, actual_cost double")
+    actual = spark.createDataFrame(
+        [("w", day, "LOW", 2.0, 5.0, "CHEMICAL"), ("w", day, "FINE", 10.0, 5.0, "CHEMICAL"), ("w", day, "EXTRA", 1.0, 5.0, "CHEMICAL"),
+         ("w", day, None, 1.0, 5.0, "CHEMICAL"), ("w2", day, None, None, 9.0, "EQUIPMENT"), ("w2", day, None, None, -9.0, "DISCOUNT")],
+        f"{keys}, actual_qty double, actual_cost double, cost_category string")
     production = spark.createDataFrame([("w", day, 100.0, 100.0, 1.0)], "well_id string, date string, oil_bbl double, water_bbl double, gas_mcf double")
     dim = spark.createDataFrame([("LOW", "scale", "WATER")], "chemical_key string, chem_type string, dose_basis string")
     tolerance = spark.createDataFrame([("default", 10.0)], "chem_type string, low_variance_pct double")
     out = recon.chem_recon_daily_v1(expected, targets, actual, production, dim, tolerance)
+    assert out.where("well_id = 'w2'").count() == 0, "equipment and credits are no treatment"
     assert {r.chemical_key: r.exception_code for r in out.collect()} == {
         "NO_RATE": "RATE_NOT_SET", "MISSED": "TREATMENT_MISSED", "LOW": "UNDER_TREATED", "FINE": "OK",
         "EXTRA": "OUTSIDE_PLAN", None: "UNKNOWN_PRODUCT"}
+
+
+def test_a_feed_without_required_columns_is_logged(spark, odd_dir):
+    """Also without the columns that other checks and the staging of workovers read."""
+    feeds = _scratch()
+    for name, lost in {"well_master": ["route"], "daily_production": ["date"], "chem_rate_changes": ["target_gpd"], "chem_invoice_lines": [],
+                       "failure_events": [], "workover_jobs": ["event_date"], "scada_readings": ["well_id"]}.items():
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").drop(*lost).write.parquet(f"{feeds}/{name}.parquet")
+    log = runs.exception_log_job(spark, feeds, log_path=f"{_scratch()}/log")
+    missing = log.where("exception_type = 'MISSING_REQUIRED_COLUMN'").collect()
+    assert {(r.module, r.message.split()[-1], r.severity) for r in missing} == {
+        (t, c, "CRITICAL") for t, c in [("well_master", "route"), ("daily_production", "date"), ("chem_rate_changes", "target_gpd"),
+                                        ("workover_jobs", "event_date"), ("scada_readings", "well_id")]}
+    assert log.where("exception_type = 'NEGATIVE_VALUE'").count() > 0

@@ -1,8 +1,8 @@
 """Jobs: each takes ``(spark, base_dir)`` with the feed folder and returns its result.
 
-A job builds one lazy plan over the feed folder; nothing runs until the
-caller acts on the returned DataFrame (jobs that write tables or fit the
-model say so in their docstring).
+Most jobs build one lazy plan over the feed folder, which runs when the caller acts on
+the returned DataFrame. Jobs that write tables, check keys or count rows say so in their
+docstring; they run Spark work before they return.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from welltide.plans import chemistry as chem
 from welltide.plans import dimensions as dims
 from welltide.plans import facts, features, model, production, recon, reports, staging, telemetry, validation
 from welltide.plans.context import WellData
-from welltide.plans.runs import replace_table
+from welltide.plans.runs import materialize, replace_table
 from welltide.session import run_dir
 
 log = logging.getLogger(__name__)
@@ -34,6 +34,13 @@ def _set_aside(rows: DataFrame, name: str, path: str | None) -> None:
     replace_table(rows, path or run_dir(rows.sparkSession, name))
 
 
+def _one_row_per_day(table: DataFrame, name: str) -> DataFrame:
+    """Write the table, so that it is computed once, and fail if a well-day repeats."""
+    written = materialize(table.sparkSession, table, name)
+    facts.require_unique(written, ["well_id", "date"])
+    return written
+
+
 # ---------------------------------------------------------------- staging
 
 def stage_well_master_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,9 +142,7 @@ def dim_chemical_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_production_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The production fact, after a check that no well-day repeats."""
-    fact = WellData(spark, base_dir).fact_production
-    facts.require_unique(fact, ["well_id", "date"])
-    return fact
+    return _one_row_per_day(WellData(spark, base_dir).fact_production, "fact_production_daily")
 
 
 def fact_failure_event_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -250,6 +255,15 @@ def chemistry_report_v1_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return recon.chemistry_report_v1(w.recon_v1, w.well_attributes, w.dim_chemical)
 
 
+def chemistry_report_v2_job(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """The full chemistry report, most urgent rows of each day first; it is written and returned."""
+    w = WellData(spark, base_dir)
+    report = recon.chemistry_report_v2(w.recon_coded, w.target_asof, w.well_attributes, w.dim_chemical)
+    path = report_path or run_dir(spark, "chemistry_report_v2")
+    replace_table(report, path)
+    return recon.most_urgent_first(spark.read.schema(report.schema).parquet(path))
+
+
 def treatment_alerts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     w = WellData(spark, base_dir)
     return reports.treatment_alerts(w.recon, w.scada_daily)
@@ -329,7 +343,8 @@ def workover_history_features_job(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def ml_feature_well_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return WellData(spark, base_dir).ml_features
+    """The model features, after a check that no well-day repeats."""
+    return _one_row_per_day(WellData(spark, base_dir).ml_features, "ml_feature_well_daily")
 
 
 def failure_labels_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -116,8 +116,8 @@ def chem_recon_codes(coded: DataFrame) -> DataFrame:
     return coded.select(*KEYS, "feed_status", "financial_status", "exception_code", "flag_count")
 
 
-def chem_priority_report(coded: DataFrame, well_attrs: DataFrame) -> DataFrame:
-    """Ranked work list of reconciled rows, most urgent first within each day."""
+def with_priority(coded: DataFrame, well_attrs: DataFrame) -> DataFrame:
+    """Reconciled rows with their well's attributes, the rank of their status and a priority score."""
     rank = F.create_map(*[x for k, v in STATUS_RANK.items() for x in (F.lit(k), F.lit(v))])
     score = sum(F.when(F.col(f"gap_{g}"), F.lit(p)).otherwise(F.lit(0)) for g, p in GAP_POINTS.items())
     score = score + F.coalesce(F.create_map(*[x for k, v in STATUS_POINTS.items()
@@ -126,37 +126,70 @@ def chem_priority_report(coded: DataFrame, well_attrs: DataFrame) -> DataFrame:
                      F.least(F.floor(F.abs(F.col("variance_pct")) * 100), F.lit(VARIANCE_POINTS_CAP)))
     score = score + F.coalesce(var_pts, F.lit(0))
     j = coded.join(well_attrs, "well_id", "left")
-    out = j.select(
-        "date", "well_id", "chemical_key",
-        *[F.coalesce(c, F.lit("UNKNOWN")).alias(c) for c in ("well_name", "asset", "route")],
-        "feed_status", "exception_code", "variance_pct", "flag_count",
+    return j.select(
+        *coded.columns, *[F.coalesce(c, F.lit("UNKNOWN")).alias(c) for c in ("well_name", "asset", "route")],
         F.coalesce(rank[F.col("feed_status")], F.lit(99)).cast("int").alias("status_rank"),
         score.cast("int").alias("priority_score"))
-    return out.orderBy("date", F.col("priority_score").desc(), "well_id", "chemical_key")
 
 
-def chem_rolling_feed_gap(recon: DataFrame) -> DataFrame:
-    """Trailing 7- and 30-row actual versus expected volume per well and chemical."""
+def most_urgent_first(report: DataFrame) -> DataFrame:
+    return report.orderBy("date", F.col("priority_score").desc(), "well_id", "chemical_key")
+
+
+def chem_priority_report(coded: DataFrame, well_attrs: DataFrame) -> DataFrame:
+    """Ranked work list of reconciled rows, most urgent first within each day."""
+    return most_urgent_first(with_priority(coded, well_attrs).select(
+        "date", "well_id", "chemical_key", "well_name", "asset", "route", "feed_status", "exception_code", "variance_pct",
+        "flag_count", "status_rank", "priority_score"))
+
+
+def with_rolling_gaps(recon: DataFrame) -> DataFrame:
+    """Trailing 7- and 30-row actual and expected volume per well and chemical, and their relative gap."""
     w = ordered(["well_id", "chemical_key"])
     cols = []
     for n in (7, 30):
         a = rolling_sum(F.col("actual_gpd"), w, n)
         e = rolling_sum(F.col("expected_gpd"), w, n)
         cols += [a.alias(f"actual_{n}"), e.alias(f"expected_{n}")]
-    out = recon.select("well_id", "chemical_key", "date", *cols)
+    out = recon.select("*", *cols)
     for n in (7, 30):
         a, e = F.col(f"actual_{n}"), F.col(f"expected_{n}")
         out = out.withColumn(f"gap_{n}", F.when(e != 0, (a - e) / e))
-    return out.select("well_id", "chemical_key", "date", "actual_7", "expected_7", "gap_7",
-                      "actual_30", "expected_30", "gap_30")
+    return out
+
+
+def chem_rolling_feed_gap(recon: DataFrame) -> DataFrame:
+    """Trailing 7- and 30-row actual versus expected volume per well and chemical."""
+    return with_rolling_gaps(recon).select("well_id", "chemical_key", "date", "actual_7", "expected_7", "gap_7",
+                                           "actual_30", "expected_30", "gap_30")
 
 
 def missing_actual_streak(recon: DataFrame) -> DataFrame:
     """Consecutive rows without actual chemical use, per well and chemical."""
-    w = ordered(["well_id", "chemical_key"])
-    missing = F.col("feed_status") == "MISSING_ACTUAL"
-    return recon.select("well_id", "chemical_key", "date",
-                        running_streak(missing, w).alias("missing_streak"))
+    return recon.select("well_id", "chemical_key", "date", _missing_streak().alias("missing_streak"))
+
+
+def _missing_streak() -> Column:
+    return running_streak(F.col("feed_status") == "MISSING_ACTUAL", ordered(["well_id", "chemical_key"]))
+
+
+def chemistry_report_v2(coded: DataFrame, target_asof: DataFrame, well_attrs: DataFrame, dim_chem: DataFrame) -> DataFrame:
+    """Every reconciled row with doses, codes, priority, trailing gaps and the current run of missing data.
+
+    Gaps and streak are windows over the reconciled rows themselves; only the dose in force, the well
+    and the chemical's name are joined, each with one row per key, so no row is lost or repeated.
+    """
+    doses = target_asof.select(*KEYS, "target_ppm", "target_age_days")
+    names = dim_chem.groupBy("chemical_key").agg(F.min("chem_name").alias("chemical_name"))
+    rows = with_rolling_gaps(coded.withColumn("missing_streak", _missing_streak()))
+    rows = with_priority(rows, well_attrs).join(doses, KEYS, "left").join(names, "chemical_key", "left")
+    dose = F.col("target_ppm")
+    return rows.select(
+        "date", "well_id", "chemical_key", "well_name", "asset", "route", "chemical_name", "chem_type", "feed_status",
+        "financial_status", "exception_code", "status_rank", "priority_score", "flag_count", "expected_gpd", "actual_gpd",
+        "variance_gpd", "variance_pct", "target_ppm", "actual_ppm",
+        F.when(dose != 0, (F.col("actual_ppm") - dose) / dose).alias("variance_ppm_pct"), "target_age_days", "actual_cost",
+        "gap_7", "gap_30", "missing_streak")
 
 
 # ---------------------------------------------------------------- first generation
@@ -178,7 +211,8 @@ def chem_recon_daily_v1(expected_v1: DataFrame, targets_v1: DataFrame, actual_v1
                         chem_tolerance: DataFrame) -> DataFrame:
     """First-generation reconciliation: what was planned, set, injected and paid per well, day and chemical.
 
-    Every row that any of the three sources has is kept. ``planned`` says that a program or target
+    Every row that any of the three sources has is kept; equipment and credit lines are no treatment
+    and stay out. ``planned`` says that a program or target
     asks for the chemical that day, whether or not its rate is known; ``injected_gpd`` is the day's
     invoiced volume and ``spend`` its cost. Three codes sum a row up:
 
@@ -193,7 +227,7 @@ def chem_recon_daily_v1(expected_v1: DataFrame, targets_v1: DataFrame, actual_v1
         expected_v1.select(*KEYS, F.lit(True).alias("planned"), "expected_rate", F.col("expected_basis").alias("basis_2"))
         .unionByName(targets_v1.select(*KEYS, F.lit(True).alias("planned"), "target_rate",
                                        F.col("target_basis").alias("basis_1")), allowMissingColumns=True)
-        .unionByName(actual_v1.select(*KEYS, F.col("actual_qty").alias("volume"), F.col("actual_cost").alias("cost")),
+        .unionByName(actual_v1.where("cost_category = 'CHEMICAL'").select(*KEYS, F.col("actual_qty").alias("volume"), F.col("actual_cost").alias("cost")),
                      allowMissingColumns=True))
     day = evidence.groupBy(*KEYS).agg(
         F.coalesce(F.bool_or("planned"), F.lit(False)).alias("planned"),

@@ -1110,7 +1110,24 @@ SELECT e.*, g.boe_before, g.boe_after, g.days_before, g.days_after, g.uplift_boe
 FROM events e JOIN gains g USING (load_seq) JOIN others o USING (load_seq)
 """
 
+CHEMISTRY_REPORT_V2_SQL = f"""
+SELECT r.date, r.well_id, r.chemical_key, p.well_name, p.asset, p.route, n.chemical_name, r.chem_type, r.feed_status,
+       c.financial_status, c.exception_code, p.status_rank, p.priority_score, c.flag_count, r.expected_gpd, r.actual_gpd,
+       r.variance_gpd, r.variance_pct, t.target_ppm, a.actual_ppm,
+       CASE WHEN t.target_ppm <> 0 THEN (a.actual_ppm - t.target_ppm) / t.target_ppm END AS variance_ppm_pct, t.target_age_days,
+       r.actual_cost, g.gap_7, g.gap_30, s.missing_streak
+FROM ({CHEM_RECON_DAILY_SQL}) r
+LEFT JOIN ({CHEM_RECON_CODES_SQL}) c USING (well_id, date, chemical_key)
+LEFT JOIN ({CHEM_PRIORITY_REPORT_SQL}) p USING (well_id, date, chemical_key)
+LEFT JOIN ({CHEM_TARGET_ASOF_DAILY_SQL}) t USING (well_id, date, chemical_key)
+LEFT JOIN ({CHEM_ACTUAL_DAILY_SQL}) a USING (well_id, date, chemical_key)
+LEFT JOIN ({CHEM_ROLLING_FEED_GAP_SQL}) g USING (well_id, date, chemical_key)
+LEFT JOIN ({MISSING_ACTUAL_STREAK_SQL}) s USING (well_id, date, chemical_key)
+LEFT JOIN (SELECT chemical_key, min(chem_name) AS chemical_name FROM ({DIM_CHEMICAL_SQL}) GROUP BY chemical_key) n USING (chemical_key)
+"""
+
 REFERENCE_SQL = {
+    "chemistry_report_v2": CHEMISTRY_REPORT_V2_SQL,
     "production_summary": PRODUCTION_SUMMARY_SQL,
     "production_decline_forecast": PRODUCTION_DECLINE_FORECAST_SQL,
     "workover_uplift": WORKOVER_UPLIFT_SQL,

@@ -22,7 +22,7 @@ from welltide.plans import facts, model, recon, reports, telemetry, validation
 from welltide.plans.context import WellData
 from welltide.plans.model_store import failure_models
 from welltide.session import run_dir, shared_dir
-from welltide.sources.feeds import FEEDS
+from welltide.sources.feeds import FEEDS, REQUIRED_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -178,7 +178,9 @@ def _feed_tables(w: WellData) -> dict[str, DataFrame]:
 
 
 def exception_log_rows(spark: SparkSession, w: WellData, batch_id: str) -> DataFrame:
-    recs = validation.exception_records(spark, _feed_tables(w), w.stage_workovers)
+    tables = _feed_tables(w)
+    complete = set(REQUIRED_COLUMNS["workover_jobs"]) <= set(tables["workover_jobs"].columns)
+    recs = validation.exception_records(spark, tables, w.stage_workovers if complete else None)
     return validation.exception_log_rows(recs, batch_id, _now())
 
 
@@ -299,7 +301,7 @@ def warehouse_build_job(spark: SparkSession, base_dir: str, batch_id: str = "man
                 # schema; written whole, it keeps one empty file with it.
                 replace_table(table, path)
             written = spark.read.schema(table.schema).parquet(path)
-            if name == "fact_production_daily":
+            if name in ("fact_production_daily", "ml_feature_well_daily"):
                 facts.require_unique(written, KEYS)
             if name == "stage_scada":
                 w.__dict__["readings"] = written.drop("ingest_ts")

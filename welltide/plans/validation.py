@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from welltide.functions import clean_text, nan_to_null
@@ -43,6 +43,10 @@ def required_column_check(spark: SparkSession, tables: dict[str, DataFrame]) ->
                                        "exception_code string, severity string")
 
 
+def _well(df: DataFrame) -> Column:
+    return clean_text("well_id") if "well_id" in df.columns else F.lit(None).cast("string")
+
+
 def _is_null(df: DataFrame, c: str):
     col = F.col(c)
     if dict(df.dtypes)[c] in ("double", "float"):
@@ -51,14 +55,19 @@ def _is_null(df: DataFrame, c: str):
 
 
 def null_required_field_exceptions(tables: dict[str, DataFrame]) -> DataFrame:
-    """A warning per row and required business field that is null (NaN counts as null)."""
+    """A warning per row and required business field that is null (NaN counts as null).
+
+    A column that a feed lacks altogether is one schema finding, not a warning per row.
+    """
     frames = []
-    for name, cols in REQUIRED_FIELDS.items():
+    for name, required in REQUIRED_FIELDS.items():
         df = tables[name]
+        cols = [c for c in required if c in df.columns]
         seq = F.col("load_seq") if "load_seq" in df.columns else F.lit(None).cast("bigint")
         # One pass per feed: each null field becomes an array element, then exploded.
-        hits = F.filter(F.array(*[F.when(_is_null(df, c), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
-        flagged = df.select(clean_text("well_id").alias("record_key"), seq.alias("load_seq"),
+        missing = [F.when(_is_null(df, c), F.lit(c)) for c in cols] or [F.lit(None).cast("string")]
+        hits = F.filter(F.array(*missing), lambda x: x.isNotNull())
+        flagged = df.select(_well(df).alias("record_key"), seq.alias("load_seq"),
                             F.explode(hits).alias("column_name"))
         frames.append(flagged.select(F.lit(name).alias("table_name"), "column_name", "record_key", "load_seq"))
     return union_all(frames).select(
@@ -73,9 +82,11 @@ def negative_value_exceptions(tables: dict[str, DataFrame]) -> DataFrame:
     for name, cols in NON_NEGATIVE.items():
         df = tables[name]
         cols = [c for c in cols if c in df.columns]
+        if not cols:
+            continue
         pairs = F.array(*[F.when(F.col(c) < 0, F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v")))
                           for c in cols])
-        flagged = df.select(clean_text("well_id").alias("record_key"),
+        flagged = df.select(_well(df).alias("record_key"),
                             F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("p"))
         frames.append(flagged.select(F.lit(name).alias("table_name"), F.col("p.c").alias("column_name"),
                                      "record_key", F.col("p.v").alias("value")))
@@ -116,8 +127,12 @@ def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def exception_records(spark: SparkSession, tables: dict[str, DataFrame],
-                      staged_workovers: DataFrame) -> DataFrame:
-    """All staging and validation findings of a run in the common record shape."""
+                      staged_workovers: DataFrame | None) -> DataFrame:
+    """All staging and validation findings of a run in the common record shape.
+
+    A check whose columns a feed lacks is left out; the missing column is a finding itself.
+    ``staged_workovers`` is None when that feed cannot be staged.
+    """
     def shape(df: DataFrame, message) -> DataFrame:
         return df.select(F.col("table_name").alias("module"), "record_key",
                          F.col("exception_code").alias("exception_type"), "severity",
@@ -130,15 +145,17 @@ def exception_records(spark: SparkSession, tables: dict[str, DataFrame],
               F.concat(F.col("column_name"), F.lit(" is null"))),
         shape(negative_value_exceptions(tables),
               F.concat(F.col("column_name"), F.lit(" = "), F.col("value").cast("string"))),
-        shape(duplicate_key_exceptions(tables["well_master"], tables["daily_production"]),
-              F.concat(F.lit("key shared by "), F.col("member_count").cast("string"), F.lit(" rows")))
-        .withColumn("_key_is_well", F.col("module") == "well_master"),
-        staged_workovers.filter(F.col("date_status") == "INVALID_DATE").select(
+    ]
+    if "well_id" in tables["well_master"].columns and {"well_id", "date"} <= set(tables["daily_production"].columns):
+        parts.append(shape(duplicate_key_exceptions(tables["well_master"], tables["daily_production"]),
+                           F.concat(F.lit("key shared by "), F.col("member_count").cast("string"), F.lit(" rows")))
+                     .withColumn("_key_is_well", F.col("module") == "well_master"))
+    if staged_workovers is not None:
+        parts.append(staged_workovers.filter(F.col("date_status") == "INVALID_DATE").select(
             F.lit("workover_jobs").alias("module"), F.col("well_id").alias("record_key"),
             F.lit("INVALID_DATE").alias("exception_type"), F.lit("WARNING").alias("severity"),
             F.concat(F.lit("unreadable event_date: "), F.coalesce("event_date_raw", F.lit("<null>"))).alias("message"),
-            F.lit(True).alias("_key_is_well")),
-    ]
+            F.lit(True).alias("_key_is_well")))
     recs = union_all(parts)
     return recs.select(
         "module",
