@@ -84,3 +84,16 @@ def test_stream_equals_batch_over_on_time_readings_with_restart(spark, odd_dir):
     late = spark.read.parquet(f"{out}/late")
     assert late.select("load_seq").distinct().count() == (
         classify_readings(readings).filter("is_late").select("load_seq").distinct().count())
+
+
+def test_a_run_replaces_only_the_months_of_its_files(spark, odd_dir):
+    """A late file for one month leaves the stored copies of all other months in place."""
+    raw = spark.read.parquet(f"{odd_dir}/daily_production.parquet").where("date < '2023-05-01'")
+    late = raw.where("date between '2023-02-01' and '2023-02-05'").withColumn("bopd", F.lit(1.5)).withColumn(
+        "load_seq", F.col("load_seq") + 10_000_000).withColumn("source_file", F.lit("production_99991231.csv"))
+    state = tempfile.mkdtemp(prefix="welltide-test-", dir="/tmp")
+    apply_next_run(spark, raw, state)
+    both = raw.unionByName(late)
+    assert apply_next_run(spark, both, state) == ["production_99991231.csv"]
+    assert [f for f in os.listdir(f"{state}/fact/run=2") if f.startswith("month")] == ["month=202302"]
+    assert not differences(production_fact_incremental(spark, both, state).toPandas(), fact_production_daily(both).toPandas())

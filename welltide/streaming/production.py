@@ -1,20 +1,23 @@
 """The daily production fact kept current as production files arrive.
 
 Each run takes the delivered files that no run has committed yet (in file
-name order, at most ``files_per_run``), stores their rows, recomputes the
-well-days they touch from every row received so far, and publishes a new
-version of the fact with those well-days replaced. A run commits by writing
-one small commit record last; everything before it is written to folders
-named after the run number, so a run that stops part-way is simply redone by
-the next run, overwriting its own partial output. A file is therefore never
-applied twice and never skipped, and the fact after the last file equals the
-batch fact over the whole feed.
+name order, at most ``files_per_run``), stores their rows by production month,
+recomputes the months they touch from every row received for them, and leaves
+all other months as they are. A run commits by writing one small commit record
+last, which names its files and months; everything before it is written to
+folders named after the run number, so a run that stops part-way is simply
+redone by the next run, overwriting its own partial output. A file is therefore
+never applied twice and never skipped, and the fact after the last file equals
+the batch fact over the whole feed.
 
 State folder layout (all under ``state_dir``):
 
-    received/run=N/      rows of the files taken by run N
-    fact/run=N/          the fact as of run N
-    commits/run=N/       one row per file committed by run N (written last)
+    received/run=N/month=M/   rows of the files taken by run N
+    fact/run=N/month=M/       the months that run N replaced
+    commits/run=N/            one row per file committed by run N (written last)
+
+The current fact is, for every month, the copy of the last committed run that
+touched it.
 """
 
 from __future__ import annotations
@@ -23,13 +26,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
-from welltide.functions import clean_text
 from welltide.plans.facts import fact_production_daily
+from welltide.sources.feeds import RAW_SCHEMAS
 
 log = logging.getLogger(__name__)
 
-COMMIT_SCHEMA = "source_file string, run bigint"
+COMMIT_SCHEMA = "source_file string, months array<int>, run bigint"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -39,11 +43,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def committed(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Files committed so far, with the run that committed them."""
+    """Files committed so far, with the run that committed them and the months that run touched."""
     path = f"{state_dir}/commits"
     if not _exists(spark, path):
         return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.parquet(path).select("source_file", F.col("run").cast("bigint"))
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
 
 def last_run(spark: SparkSession, state_dir: str) -> int:
@@ -61,17 +65,28 @@ def pending_files(daily_production: DataFrame, done: DataFrame, limit: int | Non
     return [r["source_file"] for r in todo.collect()]
 
 
-def received_rows(spark: SparkSession, state_dir: str, upto_run: int) -> DataFrame:
-    """Rows of every run up to ``upto_run``; later folders are uncommitted and ignored."""
-    rows = spark.read.parquet(f"{state_dir}/received")
-    return rows.filter(F.col("run") <= F.lit(upto_run)).drop("run")
+def _months(df: DataFrame) -> DataFrame:
+    """The rows with their production month as a number such as 202401."""
+    return df.withColumn("month", F.year("date") * 100 + F.month("date"))
+
+
+def _replace_run(df: DataFrame, path: str) -> None:
+    """Write one run's rows by month, in place of all that an earlier attempt at the run left."""
+    df.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(path)
 
 
 def current_fact(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    run = last_run(spark, state_dir)
-    if run == 0:
+    """Every month as its last committed run left it; None before the first commit."""
+    done = committed(spark, state_dir)
+    if last_run(spark, state_dir) == 0:
         return None
-    return spark.read.parquet(f"{state_dir}/fact/run={run}")
+    # One row per calendar month.
+    latest = done.select(F.explode("months").alias("month"), "run").groupBy("month").agg(F.max("run").alias("run")).collect()
+    folders = [r.run * 1_000_000 + r.month for r in latest]
+    schema = fact_production_daily(spark.createDataFrame([], RAW_SCHEMAS["daily_production"])).schema
+    # The filter reads folder names only, so no other copy of a month is opened.
+    fact = spark.read.schema(schema.add("run", LongType()).add("month", IntegerType())).parquet(f"{state_dir}/fact")
+    return fact.where((F.col("run") * 1_000_000 + F.col("month")).isin(folders)).drop("run", "month")
 
 
 def apply_next_run(spark: SparkSession, daily_production: DataFrame, state_dir: str,
@@ -88,26 +103,20 @@ def apply_next_run(spark: SparkSession, daily_production: DataFrame, state_dir:
         return []
     run = prev + 1
     new_rows = daily_production.filter(F.col("source_file").isin(files))
-    new_rows.write.mode("overwrite").parquet(f"{state_dir}/received/run={run}")
+    _replace_run(_months(new_rows), f"{state_dir}/received/run={run}")
     if stop_after == "received":
         return files
 
-    all_rows = received_rows(spark, state_dir, run)
-    touched = (spark.read.parquet(f"{state_dir}/received/run={run}")
-               .filter(F.col("date").isNotNull())
-               .select(clean_text("well_id").alias("well_id"), "date").distinct())
-    rows_of_touched = all_rows.join(
-        touched, (clean_text(all_rows["well_id"]) == touched["well_id"]) & (all_rows["date"] == touched["date"]),
-        "left_semi")
-    recomputed = fact_production_daily(rows_of_touched)
-    old = current_fact(spark, state_dir)
-    fact = recomputed if old is None else (
-        old.join(touched, ["well_id", "date"], "left_anti").unionByName(recomputed))
-    fact.write.mode("overwrite").parquet(f"{state_dir}/fact/run={run}")
+    received = spark.read.schema(_months(new_rows).withColumn("run", F.lit(run)).schema).parquet(f"{state_dir}/received")
+    # At most one number per calendar month.
+    months = [r.month for r in received.where((F.col("run") == run) & F.col("month").isNotNull()).select("month").distinct().collect()]
+    # Later folders are left over from runs that never committed.
+    rows = received.where((F.col("run") <= run) & F.col("month").isin(months)).drop("run", "month")
+    _replace_run(_months(fact_production_daily(rows)), f"{state_dir}/fact/run={run}")
     if stop_after == "fact":
         return files
 
-    commit = spark.createDataFrame([(f,) for f in files], "source_file string").coalesce(1)
+    commit = spark.createDataFrame([(f, months) for f in files], "source_file string, months array<int>").coalesce(1)
     commit.write.mode("overwrite").parquet(f"{state_dir}/commits/run={run}")
     log.info("production run %d committed %d files", run, len(files))
     return files
