@@ -172,14 +172,15 @@ def _predict(net: list[np.ndarray], names: list[str]):
 def train_languages(docs: DataFrame, documents: int = TRAIN_DOCUMENTS,
                     most_words: int = TRAIN_WORDS) -> tuple[list[np.ndarray], list[str]]:
     """Fit the network on the commonest words of at most `documents` labelled documents (text, lang),
-    drawn by a hash of their ids. Returns the network and the languages' names."""
+    drawn by a hash of their ids. Returns the network and the languages' names, both empty where no
+    text is labelled."""
     labelled = docs.where("lang is not null and text is not null")
     drawn = labelled.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     counts = (labelled.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
               .select("lang", F.explode(F.split("text", r"[^\p{L}\p{N}]+")).alias("word")).where("word <> ''")
               .groupBy("lang", "word").count().orderBy(F.desc("count"), "word", "lang").limit(most_words).toPandas())
     if counts.empty:
-        raise ValueError("no labelled texts to learn languages from")
+        return [], []
     names = sorted(counts["lang"].unique())
     table = counts.pivot_table(index="word", columns="lang", values="count", fill_value=0.0)[names]
     weight = np.sqrt(table.to_numpy().sum(axis=1))
@@ -195,8 +196,10 @@ def predict_languages(docs: DataFrame, net: list[np.ndarray], names: list[str])
     """Predict every document's language: (doc_id, lang_pred, score), one row per row.
 
     score is the pooled probability of the language. Null texts and texts without letters are `und`
-    with score 0. Only the text is read.
+    with score 0, and so are all texts if no language was learned. Only the text is read.
     """
+    if not names:
+        return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
     return docs.select("doc_id", "text", letters).mapInArrow(
         _predict(net, names), "doc_id long, lang_pred string, score double")

@@ -11,6 +11,7 @@ import base64
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ END_OF_DOCUMENT = 1
 SENTENCE_PENALTY = 4.0
 STREAM_TOKENS = 1 << 19
 RANKS = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for the library that takes texts of any shape.
+ANY_SHAPE = "byte_bpe_50k.json"
 #: How the vocabulary's authors split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -79,14 +82,38 @@ def allowed_cuts(ends: np.ndarray, sentence: np.ndarray, most: int) -> tuple[np.
     return every, penalties
 
 
-def _pack(ranks: bytes, most: int):
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Encoder:
+    """Token ids of texts: by the faster library, or by the other one where a text is too much for it.
+
+    The faster library gives up on white space that runs on for hundreds of thousands of characters.
+    Both give the same ids.
+    """
+
+    def __init__(self, ranks: bytes, any_shape: str) -> None:
         import tiktoken
 
-        vocabulary = _vocabulary(ranks)
-        encoding = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=vocabulary, special_tokens=SPECIAL)
-        ends_sentence = np.zeros(max(vocabulary.values()) + 1, bool)
-        for token, rank in vocabulary.items():
+        self.vocabulary = _vocabulary(ranks)
+        self.fast = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=self.vocabulary, special_tokens=SPECIAL)
+        self.any_shape = any_shape
+
+    @cached_property
+    def slow(self):
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.any_shape)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype(np.int64)
+        except ValueError:
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.int64)
+
+
+def _pack(ranks: bytes, any_shape: str, most: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(ranks, any_shape)
+        ends_sentence = np.zeros(max(encoder.vocabulary.values()) + 1, bool)
+        for token, rank in encoder.vocabulary.items():
             ends_sentence[rank] = token.rstrip(b" ")[-1:] in (b".", b"!", b"?", b"\n")
         sequence = TaskContext.get().partitionId() << 32
         ids: list = []
@@ -120,8 +147,7 @@ def _pack(ranks: bytes, most: int):
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids.append(doc_id.as_py())
-                tokens.append(np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").astype(np.int64),
-                                        END_OF_DOCUMENT))
+                tokens.append(np.append(encoder.encode(text.as_py() or ""), END_OF_DOCUMENT))
                 held += len(tokens[-1])
                 if held >= STREAM_TOKENS:
                     yield flush()
@@ -140,11 +166,12 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, sequence_t
 
     Each task packs the documents it reads in the order it reads them, half a million tokens at a
     time, so nothing is shuffled and a task that is run again gives the same sequences. Only the
-    last sequence of such a run can be short. The vocabulary file is read on the driver, from
+    last sequence of such a run can be short. The vocabulary files are read on the driver, from
     `tokenizer_dir` or the folder that TOKENIZER_DIR names, and sent along with the tasks.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS), "rb") as file:
-        ranks = file.read()
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANKS), "rb") as ranks_file, open(os.path.join(folder, ANY_SHAPE), encoding="utf-8") as json_file:
+        ranks, any_shape = ranks_file.read(), json_file.read()
     return docs.select("doc_id", "text").mapInArrow(
-        _pack(ranks, sequence_tokens),
+        _pack(ranks, any_shape, sequence_tokens),
         "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -156,14 +156,16 @@ def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAIN_DOC
     """Fit the chain on at most `documents` labelled documents, drawn by a hash of their ids.
 
     `labels` holds doc_id and quality (1 good, 0 bad); rows without a label are left out. Only line
-    features of the drawn documents reach the driver.
+    features of the drawn documents reach the driver. Without any labelled document nothing is learned,
+    and the chain scores every text 0.5.
     """
     drawn = (labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("quality", "text").mapInArrow(
         _gather, "quality int, features binary, sizes binary").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled documents to learn quality from")
+        width = line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64)).features.shape[1]
+        return Chain(np.zeros(width), np.zeros((2, 2)), np.zeros(width), np.ones(width))
     sizes = [np.frombuffer(x.as_buffer(), np.int64) for x in rows["sizes"]]
     features = np.concatenate([np.frombuffer(x.as_buffer(), np.float64) for x in rows["features"]])
     first = np.concatenate([[0], np.cumsum([len(x) for x in sizes])])
