@@ -8,6 +8,7 @@ import re
 import pytest
 
 from welltide.plans import jobs
+from welltide.plans.context import WellData
 
 JOB_NAMES = sorted(n[:-4] for n in dir(jobs) if n.endswith("_job"))
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
@@ -43,8 +44,14 @@ def test_daily_telemetry_reads_only_needed_columns(spark, sf_small):
     assert cols == {"well_id", "timestamp"}
 
 
+@pytest.mark.parametrize("table", ["fact_production", "ml_features"])
+def test_tables_that_jobs_write_first_have_the_same_plans(spark, sf_small, table):
+    plan = _plan(getattr(WellData(spark, sf_small), table))
+    assert not [f for f in FORBIDDEN if f in plan]
+
+
 def test_production_fact_prunes_columns_and_pushes_the_date_filter(spark, sf_small):
-    plan = _plan(jobs.fact_production_daily_job(spark, sf_small))
+    plan = _plan(WellData(spark, sf_small).fact_production)
     cols = _read_columns(plan, "daily_production")
     assert "source_file" not in cols and "well_name" not in cols
     assert "IsNotNull(date)" in _scans(plan, "daily_production")[0]
