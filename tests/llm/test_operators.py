@@ -180,6 +180,26 @@ def test_repeated_passages_around_a_very_common_text(spark):
     assert all(r.end - r.start >= 60 for r in found)
 
 
+def test_cutting_keeps_repeated_rows_and_odd_columns(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "a", 1), (1, text, "a", 1), (2, None, None, 2), (3, "short", "c", 3), (4, text + " end", "d", 4)],
+                                 "doc_id long, text string, cut string, spans int")
+    passages = repeated_passages(docs)
+    assert [tuple(x) for x in passages.collect()] == [(4, 0, 80, 1)]
+    rows = sorted(map(tuple, remove_passages(docs, passages).collect()))
+    assert rows == [(1, text, "a", 1), (1, text, "a", 1), (2, None, None, 2), (3, "short", "c", 3), (4, " end", "d", 4)]
+
+
+def test_one_word_said_over_and_over(spark):
+    own = [" ".join(f"d{k}x{i}" for i in range(100)) for k in range(3)]
+    texts = [own[0] + " the" * 300, own[1] + " the" * 2000 + " " + own[2], own[2]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(x.doc_id, x.start, x.end) for x in repeated_passages(docs).collect()}
+    assert {x[0] for x in found} == {0, 1, 2} and (2, 0, 100) in found
+    (start, end), = [x[1:] for x in found if x[0] == 1]
+    assert 99 <= start <= 101 and 2099 <= end <= 2101
+
+
 def test_scattered_words_are_no_passage(spark):
     base = prose(40, 200)
     pieces = base[:25] + base[50:75]

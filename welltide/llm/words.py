@@ -109,3 +109,11 @@ def shingles(found: Words, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
         total = total * _BASE + found.hashes[k:k + n]
     at = np.arange(first[-1]) + np.repeat(found.first[:-1] - first[:-1], counts)
     return mix(total[at]), first
+
+
+def span_hashes(found: Words, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Fingerprints of the given runs of words [start, end), of any lengths."""
+    size = 1 << max(21, int(len(found.hashes)).bit_length())
+    sums = np.zeros(len(found.hashes) + 1, np.uint64)
+    np.cumsum(found.hashes * _powers(size, int(_BASE))[:len(found.hashes)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * _powers(size, int(_BASE_INVERSE))[start] + (end - start).astype(np.uint64))
