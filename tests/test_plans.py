@@ -50,6 +50,10 @@ def test_tables_that_jobs_write_first_have_the_same_plans(spark, sf_small, table
     assert not [f for f in FORBIDDEN if f in plan]
 
 
+def test_top_risk_wells_build_the_features_once(spark, sf_small):
+    assert not _scans(_plan(jobs.top_risk_wells_job(spark, sf_small)), "scada_readings")
+
+
 def test_production_fact_prunes_columns_and_pushes_the_date_filter(spark, sf_small):
     plan = _plan(WellData(spark, sf_small).fact_production)
     cols = _read_columns(plan, "daily_production")
