@@ -50,8 +50,9 @@ def test_tables_that_jobs_write_first_have_the_same_plans(spark, sf_small, table
     assert not [f for f in FORBIDDEN if f in plan]
 
 
-def test_top_risk_wells_build_the_features_once(spark, sf_small):
-    assert not _scans(_plan(jobs.top_risk_wells_job(spark, sf_small)), "scada_readings")
+@pytest.mark.parametrize("name", ["top_risk_wells", "prediction_summary"])
+def test_risk_reports_read_what_was_written_once(spark, sf_small, name):
+    assert not _scans(_plan(getattr(jobs, f"{name}_job")(spark, sf_small)), "scada_readings")
 
 
 def test_production_fact_prunes_columns_and_pushes_the_date_filter(spark, sf_small):
