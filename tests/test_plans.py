@@ -50,6 +50,10 @@ def test_tables_that_jobs_write_first_have_the_same_plans(spark, sf_small, table
     assert not [f for f in FORBIDDEN if f in plan]
 
 
+def test_daily_telemetry_is_shuffled_once(spark, sf_small):
+    assert _plan(jobs.scada_daily_job(spark, sf_small)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize("name", ["top_risk_wells", "prediction_summary"])
 def test_risk_reports_read_what_was_written_once(spark, sf_small, name):
     assert not _scans(_plan(getattr(jobs, f"{name}_job")(spark, sf_small)), "scada_readings")
