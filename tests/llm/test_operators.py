@@ -19,7 +19,7 @@ from welltide.llm import words as W
 from welltide.llm.chats import escape, format_chats, read_back, unescape
 from welltide.llm.decontamination import contaminated
 from welltide.llm.languages import predict_languages, train_languages
-from welltide.llm.near_duplicates import near_duplicates, probability_jaccard, signatures
+from welltide.llm.near_duplicates import _similar_in_block, near_duplicates, probability_jaccard, signatures
 from welltide.llm.near_vectors import near_vectors
 from welltide.llm.packing import choose_cuts, pack_documents, padding
 from welltide.llm.quality import marginals, score_quality, train_quality
@@ -124,6 +124,12 @@ def test_near_duplicates_around_a_common_passage(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(frame(spark, texts)).collect()} == label
 
 
+def test_large_buckets_link_documents_that_share_no_other_bucket():
+    shingles = np.arange(100, dtype=np.uint32).tobytes()
+    group = pa.table({"bucket": [7, 7], "part": [0, 0], "b": [1, 2], "class": [1, 2], "bands": [[3, 7], [4, 7]], "shingles": [shingles] * 2})
+    assert _similar_in_block(0.8)(group).to_pylist() == [{"a": 1, "b": 2}]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
