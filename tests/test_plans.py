@@ -44,6 +44,11 @@ def test_daily_telemetry_reads_only_needed_columns(spark, sf_small):
     assert cols == {"well_id", "timestamp"}
 
 
+def test_reading_times_are_cast_whole(spark, sf_small):
+    plan = _plan(jobs.scada_daily_job(spark, sf_small))
+    assert "make_timestamp" not in plan and "as decimal" not in plan
+
+
 @pytest.mark.parametrize("table", ["fact_production", "ml_features"])
 def test_tables_that_jobs_write_first_have_the_same_plans(spark, sf_small, table):
     plan = _plan(getattr(WellData(spark, sf_small), table))

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from welltide.functions import parse_reading_ts
 from welltide.plans import jobs, model
 from welltide.sources.feeds import RAW_SCHEMAS
 
@@ -171,3 +172,11 @@ def test_programs_stand_in_only_when_no_target_exists(spark):
         chem_rate_changes=[(D(2024, 12, 30), "A", "R", "0009", "W", "Scale X", "SI", 1.0, 1)])
     sources = {r.expected_source for r in jobs.expected_chem_daily_v1_job(spark, with_target).collect()}
     assert sources == {"TARGET"}
+
+
+def test_reading_times(spark):
+    times = {"2023-01-31 23:59:59": dt.datetime(2023, 1, 31, 23, 59, 59), "\t2024-02-29T00:00:00 ": D(2024, 2, 29),
+             "2023-12-31 23:59:60": D(2024, 1, 1), "2023-02-29 00:00:00": None, "2023-01-01 24:00:00": None,
+             "2023-01-01 00:00:61": None, "2023-1-1 00:00:00": None, "2023-01-01 00:00:00.5": None, "2023-01-01": None, " ": None}
+    rows = spark.createDataFrame([(t,) for t in times], "t string").select("t", parse_reading_ts("t").alias("ts")).collect()
+    assert {r.t: r.ts for r in rows} == {t: v and dt.datetime(*v.timetuple()[:6]) for t, v in times.items()}
