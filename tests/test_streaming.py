@@ -13,6 +13,7 @@ from welltide.plans.facts import fact_production_daily
 from welltide.plans.staging import stage_scada
 from welltide.plans.telemetry import scada_daily
 from welltide.streaming.production import apply_next_run, committed, production_fact_incremental
+from welltide.streaming import scada
 from welltide.streaming.scada import classify_readings, scada_daily_from_stream, start_scada_daily_stream
 
 
@@ -86,6 +87,19 @@ def test_stream_equals_batch_over_on_time_readings_with_restart(spark, odd_dir):
         classify_readings(readings).filter("is_late").select("load_seq").distinct().count())
 
 
+def test_received_readings_are_shuffled_once(spark):
+    """Also when a later batch has brought a reading again."""
+    out = _scratch()
+    rows = [(k, f"w{k % 3}", "2023-03-01T06:00:00", "trip_count", str(k), "2023-03-01T07:00:00") for k in range(9)]
+    raw = spark.createDataFrame(rows, "load_seq long, well_id string, timestamp string, tag_name string, tag_value string, ingest_ts string")
+    on_time = classify_readings(raw).drop("is_late", "ingest_ts")
+    added = on_time.withColumn("batch", F.lit(0)).unionByName(on_time.withColumn("batch", F.lit(1)))
+    added.write.partitionBy("date", "batch").parquet(f"{out}/received")
+    daily = scada._recomputed(added, out)
+    assert daily._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert not differences(daily.toPandas(), scada_daily(stage_scada(raw)).toPandas())
+
+
 def test_a_run_replaces_only_the_months_of_its_files(spark, odd_dir):
     """A late file for one month leaves the stored copies of all other months in place."""
     raw = spark.read.parquet(f"{odd_dir}/daily_production.parquet").where("date < '2023-05-01'")

@@ -64,7 +64,8 @@ def _recomputed(added: DataFrame, out_dir: str) -> DataFrame:
     """
     dates = [r.date for r in added.select("date").distinct().collect()]
     received = added.sparkSession.read.schema(added.schema).parquet(f"{out_dir}/received").where(F.col("date").isin(dates))
-    return scada_daily(received.drop("batch").dropDuplicates(["load_seq"]))
+    # Copies of a reading share its well and day, so one shuffle serves both their removal and the daily fact.
+    return scada_daily(received.drop("batch").repartition("well_id", "date").distinct())
 
 
 def start_scada_daily_stream(readings_stream: DataFrame, out_dir: str, checkpoint_dir: str,
