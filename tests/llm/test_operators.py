@@ -130,6 +130,19 @@ def test_large_buckets_link_documents_that_share_no_other_bucket():
     assert _similar_in_block(0.8)(group).to_pylist() == [{"a": 1, "b": 2}]
 
 
+def test_near_duplicates_that_share_no_bucket(spark):
+    """Pairs at exactly 0.8, picked because no band of their signatures is equal."""
+    texts = []
+    for made_up in (35796, 63675):
+        same = " ".join(f"w{made_up}x{k}" for k in range(12))
+        texts += [(len(texts), f"{same} first"), (len(texts) + 1, f"{same} second")]
+        marks = signatures(*W.shingles(W.words(*W.text_bytes(pa.array([x for _, x in texts[-2:]])))))
+        assert not (marks[0] == marks[1]).reshape(-1, 4).all(axis=1).any()
+    texts += [(10 + k, " ".join(prose(k, 40))) for k in range(20)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, texts)).collect()}
+    assert found == {i: i for i, _ in texts} | {1: 0, 3: 2}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
